@@ -166,37 +166,43 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``.
 
     Each pair uses the rows where both values are finite; fewer than two
-    such rows or zero variance give NULL.  One aggregate computes the
-    co-moments of the upper triangle; the matrix is mirrored from it.
+    such rows or zero variance give NULL.  Every row emits one (x, y) entry
+    per pair of the upper triangle, and the co-moments are aggregated per
+    pair (partially, before the shuffle); the matrix is mirrored from it.
     """
     cols = list(columns)
     finite = df.select(*[finite_or_null(c).alias(c) for c in cols])
-    aggs = []
-    pairs = []
-    for i, x in enumerate(cols):
-        for y in cols[i:]:
-            tag = f"{i}_{cols.index(y)}"
-            pairs.append((x, y, tag))
-            aggs += [
-                F.regr_count(F.col(y), F.col(x)).alias(f"n_{tag}"),
-                F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{tag}"),
-                F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{tag}"),
-            ]
-    moments = finite.agg(*aggs)
-    cells = []
-    for x, y, tag in pairs:
-        n, sxx, syy, sxy = (F.col(f"{m}_{tag}") for m in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if x == y:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            raw = sxy / F.sqrt(F.when(defined, sxx * syy))
-            r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        cells.append(F.struct(F.lit(x).alias("column_x"), F.lit(y).alias("column_y"), r.alias("correlation")))
-        if x != y:
-            cells.append(F.struct(F.lit(y).alias("column_x"), F.lit(x).alias("column_y"), r.alias("correlation")))
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
+            for i, j in pairs
+        ]
+    )
+    points = finite.select(F.explode(entries).alias("p")).select("p.*")
+    points = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = points.groupBy("i", "j").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(
+        defined,
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+        ),
+    )
+    upper = moments.select("i", "j", r.alias("correlation"))
+    mirrored = upper.unionByName(
+        upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "correlation")
+    )
+    grid = df.sparkSession.createDataFrame(
+        [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))],
+        "i int, j int, column_x string, column_y string",
+    )
+    return grid.join(mirrored, ["i", "j"], "left").select("column_x", "column_y", "correlation")
 
 
 def _range_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,6 +20,11 @@ scale to a column of billions of values.  ``exact_quantiles`` instead
 
 The data itself is shuffled once (the sort); everything else touches
 only per-partition counts and the picked rows.
+
+Groups whose size is checked to be at most ``max_group_rows`` take a
+shorter path: one aggregate that sorts each group's values in a single
+buffer and picks the two neighbours by index.  The check is a count per
+group, so a buffer is only ever as large as the proven bound.
 """
 
 from __future__ import annotations
@@ -58,6 +63,7 @@ def exact_quantiles(
     value: str,
     levels: Sequence[float],
     keys: Sequence[str] = (),
+    max_group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per ``keys``.
 
@@ -72,6 +78,35 @@ def exact_quantiles(
         data = data.withColumn("_all", F.lit(0))
     data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
+    largest = data.groupBy(*grouping).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= max_group_rows:
+        result = _quantiles_in_buffers(data, levels, grouping)
+    else:
+        result = _quantiles_by_sort(data, levels, grouping)
+    return result.drop("_all") if not keys else result
+
+
+def _level_positions(df: DataFrame, levels: Sequence[float]) -> DataFrame:
+    return (
+        df.withColumn("level", F.explode(F.array(*[F.lit(float(q)) for q in levels])))
+        .withColumn("_at", F.col("level") * (F.col("_n") - 1))
+        .withColumn("_lo", F.floor("_at").cast("long"))
+        .withColumn("_frac", F.col("_at") - F.col("_lo"))
+        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
+    )
+
+
+def _quantiles_in_buffers(data: DataFrame, levels: Sequence[float], grouping: list[str]) -> DataFrame:
+    """Each (size-checked) group's values sorted in one array."""
+    sorted_values = data.groupBy(*grouping).agg(F.sort_array(F.collect_list("_v")).alias("_a"))
+    at = _level_positions(sorted_values.withColumn("_n", F.size("_a").cast("long")), levels)
+    vlo = F.get(F.col("_a"), F.col("_lo").cast("int"))
+    vhi = F.get(F.col("_a"), F.col("_hi").cast("int"))
+    return at.select(*grouping, "level", interpolate(vlo, vhi, F.col("_frac")).alias("value"))
+
+
+def _quantiles_by_sort(data: DataFrame, levels: Sequence[float], grouping: list[str]) -> DataFrame:
+    """Any group size: a distributed sort and a pick of the wanted ranks."""
     ordered = data.orderBy(*grouping, "_v").withColumn("_id", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {
@@ -92,13 +127,7 @@ def exact_quantiles(
     )
 
     wanted = (
-        blocks.select(*grouping, "_n")
-        .dropDuplicates(grouping)
-        .withColumn("level", F.explode(F.array(*[F.lit(float(q)) for q in levels])))
-        .withColumn("_at", F.col("level") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_at").cast("long"))
-        .withColumn("_frac", F.col("_at") - F.col("_lo"))
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
+        _level_positions(blocks.select(*grouping, "_n").dropDuplicates(grouping), levels)
         .withColumn("_side", F.explode(F.array(F.lit("lo"), F.lit("hi"))))
         .withColumn("_rank", F.when(F.col("_side") == "lo", F.col("_lo")).otherwise(F.col("_hi")))
     )
@@ -125,12 +154,11 @@ def exact_quantiles(
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
         F.first("_frac").alias("_frac"),
     )
-    result = result.select(
+    return result.select(
         *grouping,
         "level",
         interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("value"),
     )
-    return result.drop("_all") if not keys else result
 
 
 def approx_quantiles(

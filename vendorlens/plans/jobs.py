@@ -20,7 +20,7 @@ from vendorlens.operators import inference, models, profiling, quality
 from vendorlens.operators import summary as sm
 from vendorlens.operators.quantiles import approx_quantiles, exact_quantiles
 from vendorlens.plans import analyses
-from vendorlens.session import store_root
+from vendorlens.session import materialize, store_root
 from vendorlens.sources.storage import location, write_table
 from vendorlens.sources.tables import RAW_TABLES, read_sources, read_table
 
@@ -28,16 +28,30 @@ SUMMARY_TABLE = "vendor_sales_summary"
 
 
 def summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """S, the cleaned vendor-by-brand summary of the raw tables."""
+    """S, the cleaned vendor-by-brand summary of the raw tables, as a lazy
+    plan (for jobs that read it once)."""
     src = read_sources(spark, data_dir)
     return sm.vendor_summary(src.purchases, src.purchase_prices, src.sales, src.vendor_invoice)
 
 
 def profitable_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """P, the profitable summary rows every analysis starts from."""
+    """P, the profitable summary rows every analysis starts from (lazy)."""
     return sm.profitable_rows(summary_of(spark, data_dir))
 
 
+def shared_summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """S for jobs that read it in several branches (thresholds, then the
+    rows they apply to): materialized once in the shared checkpoint folder
+    so the branches do not each rebuild it.  S is an aggregate, far
+    smaller than its inputs."""
+    return materialize(summary_of(spark, data_dir))
+
+
+def shared_profitable_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P for jobs that read it in several branches."""
+    return materialize(profitable_of(spark, data_dir))
+
+
 # -- summary building blocks -------------------------------------------------
 
 
@@ -57,7 +71,9 @@ def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vendor_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build S and store it as table vendor_sales_summary, replacing it."""
-    return write_table(summary_of(spark, data_dir), SUMMARY_TABLE, root or store_root(spark))
+    src = read_sources(spark, data_dir)
+    summary = sm.vendor_summary(src.purchases, src.purchase_prices, src.sales, src.vendor_invoice)
+    return write_table(summary, SUMMARY_TABLE, root or store_root(spark))
 
 
 def clean_summary_derive_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +101,7 @@ def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.promotion_candidates(profitable_of(spark, data_dir))
+    return analyses.promotion_candidates(shared_profitable_of(spark, data_dir))
 
 
 def low_sales_brands(spark: SparkSession, data_dir: str, cap: float = 10_000) -> DataFrame:
@@ -105,23 +121,23 @@ def vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_purchase_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.vendor_purchase_contribution(profitable_of(spark, data_dir))
+    return analyses.vendor_purchase_contribution(shared_profitable_of(spark, data_dir))
 
 
 def top_vendor_share_with_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_vendor_share_with_other(profitable_of(spark, data_dir))
+    return analyses.top_vendor_share_with_other(shared_profitable_of(spark, data_dir))
 
 
 def order_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.order_size_buckets(profitable_of(spark, data_dir))
+    return analyses.order_size_buckets(shared_profitable_of(spark, data_dir))
 
 
 def bulk_purchase_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.bulk_purchase_effect(profitable_of(spark, data_dir))
+    return analyses.bulk_purchase_effect(shared_profitable_of(spark, data_dir))
 
 
 def unit_price_box_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.unit_price_box_by_order_size(profitable_of(spark, data_dir))
+    return analyses.unit_price_box_by_order_size(shared_profitable_of(spark, data_dir))
 
 
 def low_turnover_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +156,19 @@ def total_unsold_capital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.sales_cohorts(profitable_of(spark, data_dir))
+    return inference.sales_cohorts(shared_profitable_of(spark, data_dir))
 
 
 def margin_confidence_intervals(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
-    return inference.margin_confidence_intervals(profitable_of(spark, data_dir), confidence)
+    return inference.margin_confidence_intervals(shared_profitable_of(spark, data_dir), confidence)
 
 
 def margin_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.margin_welch_test(profitable_of(spark, data_dir))
+    return inference.margin_welch_test(shared_profitable_of(spark, data_dir))
 
 
 def cohort_margin_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.cohort_margin_histograms(profitable_of(spark, data_dir))
+    return inference.cohort_margin_histograms(shared_profitable_of(spark, data_dir))
 
 
 DEFAULT_MEASURES = ("TotalSalesDollars", "ProfitMargin", "TotalPurchaseQuantity", "StockTurnover")
@@ -165,7 +181,7 @@ def summary_exact_quantiles(
     measures=DEFAULT_MEASURES,
     levels=DEFAULT_LEVELS,
 ) -> DataFrame:
-    long = profiling.to_long(profitable_of(spark, data_dir), list(measures), name="measure")
+    long = profiling.to_long(shared_profitable_of(spark, data_dir), list(measures), name="measure")
     return exact_quantiles(long, "value", list(levels), ["measure"]).select("measure", "level", "value")
 
 
@@ -174,7 +190,7 @@ def approx_sales_cohort_thresholds(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = summary_of(spark, data_dir)
+    s = shared_summary_of(spark, data_dir)
     cols = sm.NUMERIC_SUMMARY_COLUMNS
     long = profiling.to_long(s, cols)
     long = long.withColumn("value", F.when(F.abs("value") != float("inf"), F.col("value")))
@@ -194,7 +210,7 @@ def bulk_discount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_kpi_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    return models.vendor_kpi_clusters(profitable_of(spark, data_dir), k)
+    return models.vendor_kpi_clusters(shared_profitable_of(spark, data_dir), k)
 
 
 # -- profiles ----------------------------------------------------------------
@@ -209,11 +225,11 @@ def summary_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe(summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
+    return profiling.describe(shared_summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
 
 
 def summary_column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.column_modes(summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS, sm.TEXT_SUMMARY_COLUMNS)
+    return profiling.column_modes(shared_summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS, sm.TEXT_SUMMARY_COLUMNS)
 
 
 def top_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +241,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = summary_of(spark, data_dir)
+    s = shared_summary_of(spark, data_dir)
     both = s.withColumn("stage", F.lit("all")).unionByName(
         sm.profitable_rows(s).withColumn("stage", F.lit("profitable"))
     )
@@ -241,12 +257,12 @@ def kernel_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_plot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = profiling.finite_long(summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
+    long = profiling.finite_long(shared_summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
     return profiling.box_stats(long, ["column_name"])
 
 
 def box_plot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = profiling.finite_long(summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
+    long = profiling.finite_long(shared_summary_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
     return profiling.box_outliers(long, ["column_name"])
 
 
@@ -315,3 +331,20 @@ def vendor_purchases_by_order(spark: SparkSession, data_dir: str, vendor: int |
 def vendor_sales_by_brand(spark: SparkSession, data_dir: str, vendor: int | None = None) -> DataFrame:
     v = vendor if vendor is not None else _busiest_vendor(spark, data_dir)
     return quality.vendor_sales_by_brand(read_table(spark, data_dir, "retail_sales"), v)
+
+
+# -- orders ------------------------------------------------------------------
+
+
+def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import orders
+
+    return orders.invoice_reconciliation(
+        read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "vendor_invoice")
+    )
+
+
+def vendor_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import orders
+
+    return orders.vendor_lead_times(read_table(spark, data_dir, "purchases"))

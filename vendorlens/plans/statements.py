@@ -550,7 +550,39 @@ SELECT SalesDate, VendorNo, CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(SalesQua
 FROM retail_sales GROUP BY SalesDate, VendorNo
 """
 
+INVOICE_RECONCILIATION_SQL = """
+WITH l AS (SELECT PONumber, MIN(VendorNumber) AS VendorNumber, COUNT(*) AS lines,
+                  CAST(SUM(Quantity) AS BIGINT) AS line_quantity, CAST(SUM(Dollars) AS DECIMAL(25,2)) AS line_dollars
+           FROM purchases GROUP BY PONumber),
+i AS (SELECT PONumber, MIN(VendorNumber) AS invoice_vendor, COUNT(*) AS invoice_copies,
+             CAST(MAX(Quantity) AS BIGINT) AS invoice_quantity, CAST(MAX(Dollars) AS DECIMAL(15,2)) AS invoice_dollars
+      FROM vendor_invoice GROUP BY PONumber)
+SELECT COALESCE(l.PONumber, i.PONumber) AS PONumber, COALESCE(l.VendorNumber, i.invoice_vendor) AS VendorNumber,
+       CAST(COALESCE(l.lines, 0) AS BIGINT) AS lines, l.line_quantity, l.line_dollars,
+       CAST(COALESCE(i.invoice_copies, 0) AS BIGINT) AS invoice_copies, i.invoice_quantity, i.invoice_dollars,
+       CAST(i.invoice_quantity - l.line_quantity AS BIGINT) AS quantity_gap,
+       CAST(i.invoice_dollars - l.line_dollars AS DECIMAL(26,2)) AS dollars_gap,
+       CASE WHEN i.PONumber IS NULL THEN 'no_invoice' WHEN l.PONumber IS NULL THEN 'no_lines'
+            WHEN i.invoice_quantity IS NOT DISTINCT FROM l.line_quantity
+                 AND i.invoice_dollars IS NOT DISTINCT FROM l.line_dollars THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM l FULL OUTER JOIN i ON l.PONumber = i.PONumber
+"""
+
+VENDOR_LEAD_TIMES_SQL = """
+WITH o AS (SELECT VendorNumber, PONumber, MIN(PODate) AS po, MIN(ReceivingDate) AS received,
+                  MIN(InvoiceDate) AS invoiced, MIN(PayDate) AS paid
+           FROM purchases GROUP BY VendorNumber, PONumber)
+SELECT VendorNumber, CAST(COUNT(*) AS BIGINT) AS orders, AVG(date_diff('day', po, received)) AS mean_receipt_days,
+       CAST(MAX(date_diff('day', po, received)) AS INTEGER) AS max_receipt_days,
+       CAST(COUNT(paid) AS BIGINT) AS paid_orders, CAST(COUNT(*) - COUNT(paid) AS BIGINT) AS unpaid_orders,
+       AVG(date_diff('day', invoiced, paid)) AS mean_payment_days
+FROM o GROUP BY VendorNumber
+"""
+
 STATEMENTS = {
+    "invoice_reconciliation": INVOICE_RECONCILIATION_SQL,
+    "vendor_lead_times": VENDOR_LEAD_TIMES_SQL,
     "freight_summary": FREIGHT_SUMMARY_SQL,
     "sales_summary": SALES_SUMMARY_SQL,
     "purchase_summary": PURCHASE_SUMMARY_SQL,

@@ -58,3 +58,23 @@ def store_root(spark: SparkSession) -> str:
     """Folder under which jobs keep the tables they store by default: the
     session's warehouse folder, which a cluster places on shared storage."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        shared_checkpoint_dir(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
+def materialize(df):
+    """Write a result that several branches of a plan reuse once, to the
+    shared checkpoint folder, and read it back with its lineage cut.
+
+    Without a checkpoint folder the plan stays lazy (still correct, but
+    each branch recomputes the result).
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return df
+    return df.checkpoint(eager=True)
