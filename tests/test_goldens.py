@@ -237,3 +237,16 @@ def test_interval_and_welch_vectors(spark):
     assert by["top"].mean == 3.0 and by["low"].n == 6
     t = (3.0 - 7.0) / math.sqrt(by["top"].var / 5 + by["low"].var / 6)
     assert t == pytest.approx(-2.376354, abs=1e-6)
+
+
+def test_global_rank_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from vendorlens.operators.quantiles import global_rank
+
+    rows = [(i % 37, f"d{i:04d}") for i in range(400)]
+    df = spark.createDataFrame(rows, "sales int, name string").repartition(7)
+    order = [F.asc("sales"), F.asc("name")]
+    got = {r.name: r["rank"] for r in global_rank(df, order).collect()}
+    want = {r.name: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want

@@ -161,6 +161,27 @@ def _quantiles_by_sort(data: DataFrame, levels: Sequence[float], grouping: list[
     )
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number the rows 1..n in the given order without a single-partition
+    window: a range-partitioned sort, per-partition row counts, and each
+    partition's offset (a running sum over one row per partition)."""
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumns(
+        {
+            "_pid": F.shiftright("_id", _POSITION_BITS),
+            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+        }
+    ).drop("_id")
+    parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    # One row per sorted partition.
+    ranked = ordered.join(F.broadcast(offsets.select("_pid", "_first", "_start")), "_pid")
+    return ranked.withColumn(
+        name, (F.col("_start") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    ).drop("_pid", "_pos", "_first", "_start")
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,

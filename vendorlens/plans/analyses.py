@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import dollar_label, round2_half_even, safe_divide
 from vendorlens.operators.profiling import box_stats
-from vendorlens.operators.quantiles import exact_quantiles
+from vendorlens.operators.quantiles import exact_quantiles, global_rank
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def promotion_candidates(
         (F.col("TotalSalesDollars") <= F.col("sales_threshold"))
         & (F.col("ProfitMargin") >= F.col("margin_threshold"))
     )
-    w = Window.orderBy(F.asc("TotalSalesDollars"), F.asc("Description"))
-    return hits.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    ranked = global_rank(hits, [F.asc("TotalSalesDollars"), F.asc("Description")])
+    return ranked.select(
         "rank", "Description", "TotalSalesDollars", "ProfitMargin", "sales_threshold", "margin_threshold"
     )
 
