@@ -117,6 +117,12 @@ def margin_welch_test(profitable: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.max(F.when(F.col("cohort") == "top", F.col("var"))).alias("_v1"),
         F.max(F.when(F.col("cohort") == "low", F.col("var"))).alias("_v2"),
     )
+    return welch_test(one, alpha)
+
+
+def welch_test(stats: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Welch's t-test from per-cohort statistics (n_top, n_low, mean_top,
+    mean_low and the sample variances _v1, _v2), one row in, one row out."""
     a = F.col("_v1") / F.col("n_top")
     b = F.col("_v2") / F.col("n_low")
     valid = (F.col("n_top") >= 2) & (F.col("n_low") >= 2) & ((a + b) > 0)
@@ -124,7 +130,7 @@ def margin_welch_test(profitable: DataFrame, alpha: float = 0.05) -> DataFrame:
     df = F.when(
         valid, (a + b) * (a + b) / (a * a / (F.col("n_top") - 1) + b * b / (F.col("n_low") - 1))
     )
-    with_t = one.select("n_top", "n_low", "mean_top", "mean_low", t.alias("t"), df.alias("df"))
+    with_t = stats.select("n_top", "n_low", "mean_top", "mean_low", t.alias("t"), df.alias("df"))
     p = t_two_sided_p("t", "df")
     return with_t.select(
         "n_top",
