@@ -96,3 +96,26 @@ def test_streaming_totals_survive_a_restart(spark):
     batch = {r.VendorNumber: r.FreightCost for r in sm.freight_summary(spark.read.parquet(f"{landing}/*")).collect()}
     assert got == batch
     assert os.path.isdir(f"{base}/ckpt/offsets")
+
+
+def test_profitable_export_reads_back_the_same(spark):
+    from tests.conftest import assert_same_rows, sf_dir
+    from vendorlens.plans import jobs
+
+    out = _folder() + "/export"
+    rows = jobs.export_profitable_summary(spark, sf_dir("odd"), out).collect()
+    ddl = ", ".join(f"`{c}` {t}" for c, t in sm.SUMMARY_TYPES.items())
+    back = csv_files.read_csv_declared(spark, out, ddl).collect()
+    assert_same_rows(rows, back)
+
+
+def test_volume_check_reports_rejected_rows(spark):
+    from vendorlens.operators import quality
+
+    prices = spark.createDataFrame(
+        [(1, 1, "750"), (2, 1, " 1.5 "), (3, 2, "Unknown"), (4, 2, None), (5, 3, "1e3")],
+        "Brand bigint, VendorNumber bigint, Volume string",
+    )
+    rejected, passed = quality.volume_check(prices)
+    assert not passed and sorted(r.Brand for r in rejected.collect()) == [3, 5]
+    assert quality.volume_check(prices.where("Brand < 3"))[1]

@@ -22,6 +22,14 @@ def invalid_volume_rows(purchase_prices: DataFrame) -> DataFrame:
     )
 
 
+def volume_check(purchase_prices: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows whose Volume is not a number, and whether the price list
+    passed (no such row).  The strict summary cleaning stops on the same
+    rows, so a failed check explains a failed strict build."""
+    rejected = invalid_volume_rows(purchase_prices)
+    return rejected, rejected.isEmpty()
+
+
 def purchases_excluded_from_summary(purchases: DataFrame, purchase_prices: DataFrame) -> DataFrame:
     """Purchase lines the summary leaves out, with the reason: 'price'
     when the unit price is NULL or not above 0, else 'unlisted' when no

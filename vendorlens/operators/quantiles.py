@@ -11,7 +11,8 @@ scale to a column of billions of values.  ``exact_quantiles`` instead
    large group is spread over many partitions;
 2. numbers the rows inside each sorted partition
    (``monotonically_increasing_id`` holds the partition and the row
-   position) and counts the rows of each (partition, key) block;
+   position), stores the numbered rows once in the shared checkpoint
+   folder, and counts the rows of each (partition, key) block;
 3. turns the counts into each block's first global rank per key (a window
    over the small block table), and the wanted ranks floor(q * (n - 1))
    and the one above into (partition, position) pairs;
@@ -34,9 +35,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorlens.session import materialize
+
 _POSITION_BITS = 33
 
 
+def _numbered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort by ``order`` and give every row its (partition, position) pair.
+
+    Both the per-partition counts and the rows themselves are read from
+    this result, so it is written once to the shared checkpoint folder:
+    the numbers become stored data, identical for both readers and after
+    a lost executor.
+    """
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumns(
+        {
+            "_pid": F.shiftright("_id", _POSITION_BITS),
+            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+        }
+    ).drop("_id")
+    return materialize(ordered)
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -107,13 +128,7 @@ def _quantiles_in_buffers(data: DataFrame, levels: Sequence[float], grouping: li
 
 def _quantiles_by_sort(data: DataFrame, levels: Sequence[float], grouping: list[str]) -> DataFrame:
     """Any group size: a distributed sort and a pick of the wanted ranks."""
-    ordered = data.orderBy(*grouping, "_v").withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumns(
-        {
-            "_pid": F.shiftright("_id", _POSITION_BITS),
-            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-        }
-    ).drop("_id")
+    ordered = _numbered(data, [*grouping, "_v"])
 
     blocks = ordered.groupBy("_pid", *grouping).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first")
@@ -165,13 +180,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     """Number the rows 1..n in the given order without a single-partition
     window: a range-partitioned sort, per-partition row counts, and each
     partition's offset (a running sum over one row per partition)."""
-    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    ordered = ordered.withColumns(
-        {
-            "_pid": F.shiftright("_id", _POSITION_BITS),
-            "_pos": F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-        }
-    ).drop("_id")
+    ordered = _numbered(df, order)
     parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0)))

@@ -280,7 +280,8 @@ def summary_duplicate_keys(spark: SparkSession, data_dir: str, root: str | None
 
 def validate_volume_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the price-list rows whose Volume is not a number in a
-    quarantine table and return them; the list passes when it is empty."""
+    quarantine table and return them.  The list passed when the stored
+    table is empty (``quality.volume_check`` returns that verdict)."""
     rejected = quality.invalid_volume_rows(read_table(spark, data_dir, "purchase_prices"))
     return write_table(rejected, "price_list_volume_quarantine", root or store_root(spark))
 
