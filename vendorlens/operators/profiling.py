@@ -167,19 +167,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each pair uses the rows where both values are finite; fewer than two
     such rows or zero variance give NULL.  Every row emits one (x, y) entry
-    per pair of the upper triangle, and the co-moments are aggregated per
-    pair (partially, before the shuffle); the matrix is mirrored from it.
+    per pair of the upper triangle (``stack``), the co-moments are
+    aggregated per pair (partially, before the shuffle), and each pair's
+    coefficient is written for both orders.
     """
     cols = list(columns)
-    finite = df.select(*[finite_or_null(c).alias(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
-            for i, j in pairs
-        ]
-    )
-    points = finite.select(F.explode(entries).alias("p")).select("p.*")
+    n = len(cols)
+    finite = df.select(*[finite_or_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+    stacked = ", ".join(f"{i}, {j}, c{i}, c{j}" for i, j in pairs)
+    points = finite.selectExpr(f"stack({len(pairs)}, {stacked}) AS (i, j, x, y)")
     points = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     moments = points.groupBy("i", "j").agg(
         F.count(F.lit(1)).alias("n"),
@@ -194,15 +191,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
         ),
     )
-    upper = moments.select("i", "j", r.alias("correlation"))
-    mirrored = upper.unionByName(
-        upper.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "correlation")
-    )
-    grid = df.sparkSession.createDataFrame(
-        [(i, j, cols[i], cols[j]) for i in range(len(cols)) for j in range(len(cols))],
-        "i int, j int, column_x string, column_y string",
+    def cell(a: str, b: str):
+        return F.struct(F.col(a).alias("i"), F.col(b).alias("j"), F.col("r").alias("correlation"))
+
+    both = moments.withColumn("r", r).select(
+        F.explode(
+            F.when(F.col("i") == F.col("j"), F.array(cell("i", "j"))).otherwise(F.array(cell("i", "j"), cell("j", "i")))
+        ).alias("c")
+    ).select("c.*")
+    names = F.array(*[F.lit(c) for c in cols])
+    grid = df.sparkSession.range(n * n).select(
+        (F.col("id") / n).cast("int").alias("i"), (F.col("id") % n).cast("int").alias("j")
     )
-    return grid.join(mirrored, ["i", "j"], "left").select("column_x", "column_y", "correlation")
+    grid = grid.select("i", "j", F.get(names, F.col("i")).alias("column_x"), F.get(names, F.col("j")).alias("column_y"))
+    return grid.join(both, ["i", "j"], "left").select("column_x", "column_y", "correlation")
 
 
 def _range_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:

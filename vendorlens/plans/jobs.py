@@ -237,7 +237,9 @@ def top_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.correlation_matrix(profitable_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
+    # Materialized first: the 136-pair projection is planned over stored
+    # rows instead of the whole summary plan.
+    return profiling.correlation_matrix(shared_profitable_of(spark, data_dir), sm.NUMERIC_SUMMARY_COLUMNS)
 
 
 def _staged_long(spark: SparkSession, data_dir: str) -> DataFrame:
