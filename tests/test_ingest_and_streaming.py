@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,38 @@ def test_volume_check_reports_rejected_rows(spark):
     rejected, passed = quality.volume_check(prices)
     assert not passed and sorted(r.Brand for r in rejected.collect()) == [3, 5]
     assert quality.volume_check(prices.where("Brand < 3"))[1]
+
+
+def test_daily_totals_merge_late_rows_into_their_own_day(spark):
+    import datetime as dt
+
+    landing, base = _folder(), _folder()
+    schema = "SalesDate date, VendorNo bigint, SalesQuantity bigint, SalesDollars decimal(15,2), ExciseTax decimal(15,2)"
+    cols = "SalesDate date, VendorNo bigint, SalesQuantity bigint, SalesDollars double, ExciseTax double"
+
+    def land(name, rows):
+        df = spark.createDataFrame(rows, cols)
+        df.select(
+            "SalesDate", "VendorNo", "SalesQuantity",
+            F.col("SalesDollars").cast("decimal(15,2)").alias("SalesDollars"),
+            F.col("ExciseTax").cast("decimal(15,2)").alias("ExciseTax"),
+        ).write.parquet(f"{landing}/{name}")
+
+    d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
+    land("w1", [(d1, 7, 1, 2.0, 0.1), (d2, 7, 2, 4.0, None), (d2, 8, 1, 1.0, None)])
+    path = f"{base}/daily"
+
+    def run():
+        stream = st.read_stream(spark, f"{landing}/*", schema, files_per_batch=1)
+        return st.maintain_partitioned_table(
+            st.streaming_daily_vendor_sales(stream), path, ["SalesDate", "VendorNo"], "SalesDate", f"{base}/ckpt"
+        )
+
+    run()
+    # A later day first, then a late line for the first day, after a restart.
+    land("w2", [(d3, 7, 5, 10.0, 0.5)])
+    land("w3", [(d1, 7, 1, 2.0, None)])
+    got = {(r.SalesDate, r.VendorNo): (r.lines, r.units, float(r.dollars), r.tax) for r in run().collect()}
+    assert got[(d1, 7)] == (2, 2, 4.0, Decimal("0.10"))
+    assert got[(d2, 7)][0:3] == (1, 2, 4.0) and got[(d2, 7)][3] is None
+    assert got[(d2, 8)][0] == 1 and got[(d3, 7)][1] == 5 and len(got) == 4
