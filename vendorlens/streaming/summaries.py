@@ -127,12 +127,14 @@ def maintain_partitioned_table(
     staging = f"{path.rstrip('/')}__merge"
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         touched = batch.select(partition).distinct()
         try:
             current = spark.read.parquet(path).join(touched, partition, "left_semi")
         except Exception as err:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 raise
             current = None
         merged = batch
