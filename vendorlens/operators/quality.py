@@ -37,7 +37,9 @@ def purchases_excluded_from_summary(purchases: DataFrame, purchase_prices: DataF
     bad_price = purchases.where(~F.coalesce(F.col("PurchasePrice") > 0, F.lit(False))).withColumn(
         "reason", F.lit("price")
     )
-    listed = purchase_prices.select("Brand").where(F.col("Brand").isNotNull())
+    # One row per listed brand: the side the lines are checked against
+    # stays as small as the catalog, whatever the list's repeats.
+    listed = purchase_prices.select("Brand").where(F.col("Brand").isNotNull()).distinct()
     unlisted = (
         purchases.where(F.col("PurchasePrice") > 0)
         .join(listed, "Brand", "left_anti")
