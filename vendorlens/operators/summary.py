@@ -176,20 +176,34 @@ def _fill_zero(df: DataFrame, names: list[str]) -> DataFrame:
     return df.withColumns({n: F.coalesce(F.col(n).cast(SUMMARY_TYPES[n]), _zero(n)) for n in names})
 
 
-def _kpis() -> dict[str, Column]:
-    gross = (F.col("TotalSalesDollars") - F.col("TotalPurchaseDollars")).cast("decimal(26,2)")
-    return {
-        "GrossProfit": gross,
-        "ProfitMargin": safe_divide(gross, "TotalSalesDollars") * 100,
-        "StockTurnover": safe_divide("TotalSalesQuantity", "TotalPurchaseQuantity"),
-        "SalesToPurchaseRatio": safe_divide("TotalSalesDollars", "TotalPurchaseDollars"),
-    }
+def derive_kpis(df: DataFrame) -> DataFrame:
+    """GrossProfit (sales minus purchase dollars; freight and tax are not
+    deducted), ProfitMargin (percent of sales), StockTurnover (units sold
+    per unit bought) and SalesToPurchaseRatio, with guarded division."""
+    df = df.withColumn(
+        "GrossProfit", (F.col("TotalSalesDollars") - F.col("TotalPurchaseDollars")).cast("decimal(26,2)")
+    )
+    return df.withColumns(
+        {
+            "ProfitMargin": safe_divide("GrossProfit", "TotalSalesDollars") * 100,
+            "StockTurnover": safe_divide("TotalSalesQuantity", "TotalPurchaseQuantity"),
+            "SalesToPurchaseRatio": safe_divide("TotalSalesDollars", "TotalPurchaseDollars"),
+        }
+    )
 
 
 def _volume(strict: bool) -> Column:
     return strict_double("Volume", "Volume") if strict else lenient_double("Volume")
 
 
+def _strip_names(df: DataFrame) -> DataFrame:
+    return df.withColumns({"VendorName": strip_text("VendorName"), "Description": strip_text("Description")})
+
+
+def _typed(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(c).cast(SUMMARY_TYPES[c]).alias(c) for c in SUMMARY_COLUMNS])
+
+
 _TOTALS = [c for c in NUMERIC_SUMMARY_COLUMNS if c not in KPI_COLUMNS]
 
 
@@ -198,27 +212,12 @@ def clean_summary(raw: DataFrame, strict_volume: bool = False) -> DataFrame:
 
     Volume text becomes a number (text that is not a number becomes NULL,
     or stops the job with ``strict_volume``); every NULL number becomes 0;
-    names lose leading and trailing white space; then GrossProfit,
-    ProfitMargin, StockTurnover and SalesToPurchaseRatio are derived.  A
-    product that never sold therefore shows its loss and a margin of
-    -infinity, and 0 / 0 stays NULL.
+    names lose leading and trailing white space; then the four KPIs are
+    derived.  A product that never sold therefore shows its loss and a
+    margin of -infinity, and 0 / 0 stays NULL.
     """
-    df = raw.withColumn("Volume", _volume(strict_volume))
-    df = _fill_zero(df, _TOTALS)
-    df = df.withColumns(
-        {"VendorName": strip_text("VendorName"), "Description": strip_text("Description")}
-    )
-    # Build the KPIs in two steps so GrossProfit is computed once.
-    df = df.withColumn("GrossProfit", _kpis()["GrossProfit"])
-    kpis = _kpis()
-    df = df.withColumns(
-        {
-            "ProfitMargin": safe_divide("GrossProfit", "TotalSalesDollars") * 100,
-            "StockTurnover": kpis["StockTurnover"],
-            "SalesToPurchaseRatio": kpis["SalesToPurchaseRatio"],
-        }
-    )
-    return df.select(*[F.col(c).cast(SUMMARY_TYPES[c]).alias(c) for c in SUMMARY_COLUMNS])
+    df = _fill_zero(raw.withColumn("Volume", _volume(strict_volume)), _TOTALS)
+    return _typed(derive_kpis(_strip_names(df)))
 
 
 def clean_summary_derive_first(raw: DataFrame) -> DataFrame:
@@ -227,35 +226,16 @@ def clean_summary_derive_first(raw: DataFrame) -> DataFrame:
     KPIs come from the raw totals, so a group without sales gets NULL KPIs,
     which the fill then turns into 0 along with every other NULL number.
     """
-    df = raw.withColumns(_kpis())
-    df = df.withColumn("ProfitMargin", safe_divide("GrossProfit", "TotalSalesDollars") * 100)
-    df = df.withColumn("Volume", lenient_double("Volume"))
-    df = _fill_zero(df, NUMERIC_SUMMARY_COLUMNS)
-    df = df.withColumns(
-        {"VendorName": strip_text("VendorName"), "Description": strip_text("Description")}
-    )
-    return df.select(*[F.col(c).cast(SUMMARY_TYPES[c]).alias(c) for c in SUMMARY_COLUMNS])
+    df = derive_kpis(raw).withColumn("Volume", lenient_double("Volume"))
+    return _typed(_strip_names(_fill_zero(df, NUMERIC_SUMMARY_COLUMNS)))
 
 
 def recompute_summary(stored: DataFrame) -> DataFrame:
     """Re-clean a stored summary: recompute the four KPIs from its totals,
     read Volume leniently, fill NULL numbers (KPIs included) with 0 and
     strip the names.  Running it on its own output changes nothing."""
-    df = stored.withColumns({"GrossProfit": _kpis()["GrossProfit"]})
-    kpis = _kpis()
-    df = df.withColumns(
-        {
-            "ProfitMargin": safe_divide("GrossProfit", "TotalSalesDollars") * 100,
-            "StockTurnover": kpis["StockTurnover"],
-            "SalesToPurchaseRatio": kpis["SalesToPurchaseRatio"],
-            "Volume": lenient_double("Volume"),
-        }
-    )
-    df = _fill_zero(df, NUMERIC_SUMMARY_COLUMNS)
-    df = df.withColumns(
-        {"VendorName": strip_text("VendorName"), "Description": strip_text("Description")}
-    )
-    return df.select(*[F.col(c).cast(SUMMARY_TYPES[c]).alias(c) for c in SUMMARY_COLUMNS])
+    df = derive_kpis(stored).withColumn("Volume", lenient_double("Volume"))
+    return _typed(_strip_names(_fill_zero(df, NUMERIC_SUMMARY_COLUMNS)))
 
 
 def vendor_summary(purchases, purchase_prices, sales, vendor_invoice, strict_volume=False) -> DataFrame:

@@ -351,3 +351,19 @@ def vendor_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     from vendorlens.operators import orders
 
     return orders.vendor_lead_times(read_table(spark, data_dir, "purchases"))
+
+
+def freight_share_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import trends
+
+    return trends.freight_share_by_vendor(
+        read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "vendor_invoice")
+    )
+
+
+def vendor_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import trends
+
+    return trends.vendor_monthly_trend(
+        read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "retail_sales")
+    )

@@ -580,7 +580,37 @@ SELECT VendorNumber, CAST(COUNT(*) AS BIGINT) AS orders, AVG(date_diff('day', po
 FROM o GROUP BY VendorNumber
 """
 
+FREIGHT_SHARE_BY_VENDOR_SQL = f"""
+WITH i AS (SELECT PONumber, MIN(VendorNumber) AS VendorNumber, MAX(Freight) AS Freight FROM vendor_invoice GROUP BY PONumber),
+f AS (SELECT VendorNumber, CAST(COUNT(*) AS BIGINT) AS invoiced_orders, CAST(SUM(Freight) AS DECIMAL(25,2)) AS FreightCost
+      FROM i GROUP BY VendorNumber),
+b AS (SELECT VendorNumber, CAST(SUM(Dollars) AS DECIMAL(25,2)) AS PurchaseDollars FROM purchases GROUP BY VendorNumber),
+s AS (SELECT f.*, b.PurchaseDollars, {_div('f.FreightCost', 'b.PurchaseDollars')} * 100 AS freight_pct
+      FROM f LEFT JOIN b USING (VendorNumber))
+SELECT CAST(row_number() OVER (ORDER BY freight_pct DESC NULLS LAST, VendorNumber) AS INTEGER) AS rank,
+       VendorNumber, invoiced_orders, FreightCost, PurchaseDollars, freight_pct
+FROM s
+"""
+
+VENDOR_MONTHLY_TREND_SQL = """
+WITH b AS (SELECT VendorNumber, CAST(date_trunc('month', PODate) AS DATE) AS month,
+                  CAST(SUM(Dollars) AS DECIMAL(25,2)) AS purchase_dollars FROM purchases GROUP BY ALL),
+s AS (SELECT VendorNo AS VendorNumber, CAST(date_trunc('month', SalesDate) AS DATE) AS month,
+             CAST(SUM(SalesDollars) AS DECIMAL(25,2)) AS sales_dollars FROM retail_sales GROUP BY ALL),
+m AS (SELECT COALESCE(b.VendorNumber, s.VendorNumber) AS VendorNumber, COALESCE(b.month, s.month) AS month,
+             b.purchase_dollars, s.sales_dollars
+      FROM b FULL OUTER JOIN s ON b.VendorNumber = s.VendorNumber AND b.month = s.month)
+SELECT VendorNumber, month, purchase_dollars, sales_dollars,
+       CAST(purchase_dollars - lag(purchase_dollars) OVER (PARTITION BY VendorNumber ORDER BY month) AS DECIMAL(26,2))
+           AS purchase_change,
+       CAST(sales_dollars - lag(sales_dollars) OVER (PARTITION BY VendorNumber ORDER BY month) AS DECIMAL(26,2))
+           AS sales_change
+FROM m
+"""
+
 STATEMENTS = {
+    "freight_share_by_vendor": FREIGHT_SHARE_BY_VENDOR_SQL,
+    "vendor_monthly_trend": VENDOR_MONTHLY_TREND_SQL,
     "invoice_reconciliation": INVOICE_RECONCILIATION_SQL,
     "vendor_lead_times": VENDOR_LEAD_TIMES_SQL,
     "freight_summary": FREIGHT_SUMMARY_SQL,
