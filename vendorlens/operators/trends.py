@@ -61,3 +61,42 @@ def vendor_monthly_trend(purchases: DataFrame, sales: DataFrame) -> DataFrame:
         (F.col("purchase_dollars") - F.lag("purchase_dollars").over(w)).cast("decimal(26,2)").alias("purchase_change"),
         (F.col("sales_dollars") - F.lag("sales_dollars").over(w)).cast("decimal(26,2)").alias("sales_change"),
     )
+
+
+def store_stock_turnover(sales: DataFrame, begin_inventory: DataFrame, end_inventory: DataFrame) -> DataFrame:
+    """Per inventory item (one brand in one store): units on hand at the
+    start and end of the year, units sold, and stock turnover = units sold
+    over the mean of the two counts.
+
+    An item missing from a snapshot had nothing on hand then (0).  Items
+    sold without any recorded stock get an infinite turnover, and items
+    with neither stock nor sales get NULL, as division does everywhere in
+    the library.  Sales are summed per item before the joins, so all three
+    sides are item-sized.
+    """
+    sold = sales.groupBy("InventoryId").agg(
+        F.min("Store").alias("_s_store"),
+        F.min("Brand").alias("_s_brand"),
+        F.sum("SalesQuantity").cast("bigint").alias("units_sold"),
+    )
+    begin = begin_inventory.select(
+        "InventoryId", F.col("Store").alias("_b_store"), F.col("Brand").alias("_b_brand"),
+        F.col("onHand").alias("begin_on_hand"),
+    )
+    end = end_inventory.select(
+        "InventoryId", F.col("Store").alias("_e_store"), F.col("Brand").alias("_e_brand"),
+        F.col("onHand").alias("end_on_hand"),
+    )
+    items = begin.join(end, "InventoryId", "full_outer").join(sold, "InventoryId", "full_outer")
+    b = F.coalesce(F.col("begin_on_hand"), F.lit(0)).cast("bigint")
+    e = F.coalesce(F.col("end_on_hand"), F.lit(0)).cast("bigint")
+    u = F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint")
+    return items.select(
+        "InventoryId",
+        F.coalesce("_b_store", "_e_store", "_s_store").alias("Store"),
+        F.coalesce("_b_brand", "_e_brand", "_s_brand").alias("Brand"),
+        b.alias("begin_on_hand"),
+        e.alias("end_on_hand"),
+        u.alias("units_sold"),
+        safe_divide(u, (b + e) / 2).alias("stock_turnover"),
+    )

@@ -367,3 +367,13 @@ def vendor_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.vendor_monthly_trend(
         read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "retail_sales")
     )
+
+
+def store_stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import trends
+
+    return trends.store_stock_turnover(
+        read_table(spark, data_dir, "retail_sales"),
+        read_table(spark, data_dir, "begin_inventory"),
+        read_table(spark, data_dir, "end_inventory"),
+    )

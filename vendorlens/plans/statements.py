@@ -608,7 +608,23 @@ SELECT VendorNumber, month, purchase_dollars, sales_dollars,
 FROM m
 """
 
+STORE_STOCK_TURNOVER_SQL = f"""
+WITH s AS (SELECT InventoryId, MIN(Store) AS s_store, MIN(Brand) AS s_brand,
+                  CAST(SUM(SalesQuantity) AS BIGINT) AS units_sold FROM retail_sales GROUP BY InventoryId),
+i AS (SELECT COALESCE(b.InventoryId, e.InventoryId) AS InventoryId, b.Store AS b_store, e.Store AS e_store,
+             b.Brand AS b_brand, e.Brand AS e_brand, b.onHand AS begin_on_hand, e.onHand AS end_on_hand
+      FROM begin_inventory b FULL OUTER JOIN end_inventory e ON b.InventoryId = e.InventoryId),
+a AS (SELECT COALESCE(i.InventoryId, s.InventoryId) AS InventoryId,
+             COALESCE(b_store, e_store, s_store) AS Store, COALESCE(b_brand, e_brand, s_brand) AS Brand,
+             CAST(COALESCE(begin_on_hand, 0) AS BIGINT) AS begin_on_hand,
+             CAST(COALESCE(end_on_hand, 0) AS BIGINT) AS end_on_hand,
+             CAST(COALESCE(units_sold, 0) AS BIGINT) AS units_sold
+      FROM i FULL OUTER JOIN s ON i.InventoryId = s.InventoryId)
+SELECT *, {_div('units_sold', '(begin_on_hand + end_on_hand) / 2')} AS stock_turnover FROM a
+"""
+
 STATEMENTS = {
+    "store_stock_turnover": STORE_STOCK_TURNOVER_SQL,
     "freight_share_by_vendor": FREIGHT_SHARE_BY_VENDOR_SQL,
     "vendor_monthly_trend": VENDOR_MONTHLY_TREND_SQL,
     "invoice_reconciliation": INVOICE_RECONCILIATION_SQL,
