@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vendorlens.functions.student_t import t_quantile, t_two_sided_p
 from vendorlens.operators.profiling import density_at, histogram
 from vendorlens.operators.quantiles import exact_quantiles
+from vendorlens.session import materialize
 
 COHORTS = [("top", 1), ("low", 2)]
 
@@ -151,6 +152,9 @@ def cohort_margin_histograms(profitable: DataFrame, bins: int = 30) -> DataFrame
     long = cohorts.select("cohort", F.col("ProfitMargin").cast("double").alias("value")).where(
         F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf"))
     )
+    # The margins feed the bin edges, the counts, the bandwidth and the
+    # kernel sums: store them once instead of re-deriving the cohorts.
+    long = materialize(long)
     hist = histogram(long, ["cohort"], bins)
     mids = hist.select("cohort", F.col("bin").alias("k"), ((F.col("lower") + F.col("upper")) / 2).alias("x"))
     dens = density_at(long, mids, ["cohort"]).select("cohort", F.col("k").alias("bin"), "density")

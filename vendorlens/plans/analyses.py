@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vendorlens.functions.expressions import dollar_label, round2_half_even, safe_divide
 from vendorlens.operators.profiling import box_stats
 from vendorlens.operators.quantiles import exact_quantiles, global_rank
+from vendorlens.session import materialize
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -236,7 +237,9 @@ def bulk_purchase_effect(profitable: DataFrame) -> DataFrame:
 
 def unit_price_box_by_order_size(profitable: DataFrame) -> DataFrame:
     """Box-plot numbers of the unit purchase price within each label."""
-    buckets = order_size_buckets(profitable)
+    # Stored once: the buckets feed the size check, the quartiles and the
+    # whisker pass.
+    buckets = materialize(order_size_buckets(profitable))
     long = buckets.select(
         "OrderSize", F.col("UnitPurchasePrice").alias("value")
     ).where(
