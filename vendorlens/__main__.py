@@ -60,14 +60,12 @@ def main(argv: list[str] | None = None) -> int:
         from vendorlens.plans import jobs
 
         result = getattr(jobs, args.job)(spark, args.data_dir)
-        if args.output:
-            writer = result.write.mode("overwrite")
-            if args.format == "csv":
-                from vendorlens.sources.csv_files import write_csv
-
-                write_csv(result, args.output)
-            else:
-                writer.parquet(args.output)
+        if args.output and args.format == "csv":
+            from vendorlens.sources.csv_files import write_csv
+
+            write_csv(result, args.output)
+        elif args.output:
+            result.write.mode("overwrite").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
     else:
