@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.student_t import t_quantile, t_two_sided_p
+from vendorlens.operators.common import with_scalars
 from vendorlens.operators.profiling import density_at, histogram
 from vendorlens.operators.quantiles import exact_quantiles
 from vendorlens.session import materialize
@@ -37,11 +38,10 @@ def sales_cohorts(profitable: DataFrame, low_level: float = 0.25, top_level: flo
     Each summary row is tested against both thresholds; a row in both
     cohorts appears twice.  Rows with a NULL margin are left out.
     """
-    key = "_one_row_key"
-    t = cohort_thresholds(profitable, low_level, top_level).withColumn(key, F.lit(1))
-    rows = profitable.where(F.col("ProfitMargin").isNotNull()).withColumn(key, F.lit(1))
+    t = cohort_thresholds(profitable, low_level, top_level)
+    rows = with_scalars(profitable.where(F.col("ProfitMargin").isNotNull()), t)
     sales = F.col("TotalSalesDollars").cast("double")
-    marked = rows.join(F.broadcast(t), key).withColumn(
+    marked = rows.withColumn(
         "_in",
         F.filter(
             F.array(

@@ -9,7 +9,7 @@ Rankings always break ties by name, so results are deterministic.
 Top-k results are ``orderBy(...).limit(k)``, which Spark runs as a
 per-partition top-k followed by a merge of k rows per partition; the rank
 numbering afterwards sees only those k rows.  Thresholds (quantiles,
-totals) are one-row results joined back with a broadcast.
+totals) are one-row results attached as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -20,17 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import dollar_label, round2_half_even, safe_divide
+from vendorlens.operators.common import with_scalars
 from vendorlens.operators.profiling import box_stats
 from vendorlens.operators.quantiles import exact_quantiles, global_rank
 from vendorlens.session import materialize
 
 
-def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result to every row of ``df``."""
-    key = "_one_row_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
-
-
 def ranked_top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank`` column."""
     top = df.orderBy(*order).limit(k)
@@ -73,7 +68,7 @@ def promotion_candidates(
             "margin_threshold"
         ),
     )
-    hits = with_row(brands, thresholds).where(
+    hits = with_scalars(brands, thresholds).where(
         (F.col("TotalSalesDollars") <= F.col("sales_threshold"))
         & (F.col("ProfitMargin") >= F.col("margin_threshold"))
     )
@@ -124,7 +119,7 @@ def vendor_totals(profitable: DataFrame) -> DataFrame:
 def _contribution(profitable: DataFrame) -> DataFrame:
     totals = vendor_totals(profitable)
     grand = totals.agg(F.sum("TotalPurchaseDollars").alias("_all"))
-    shares = with_row(totals, grand).withColumn(
+    shares = with_scalars(totals, grand).withColumn(
         "PurchaseContributionPct", safe_divide("TotalPurchaseDollars", "_all") * 100
     )
     return shares.select(
@@ -194,7 +189,7 @@ def order_size_buckets(profitable: DataFrame) -> DataFrame:
         ),
     )
     x = F.col("TotalPurchaseQuantity").cast("double")
-    labelled = with_row(profitable, e).withColumn(
+    labelled = with_scalars(profitable, e).withColumn(
         "OrderSize",
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(x <= F.col("e1"), F.lit("Small"))
