@@ -77,3 +77,23 @@ def test_repartitioning_changes_nothing(spark, name):
     fn = getattr(analyses, name)
     # Double sums may differ in the last bit with the order of addition.
     assert_same_rows(fn(plain).collect(), fn(shuffled).collect())
+
+
+def _python_label(x: float) -> str:
+    if x >= 1_000_000:
+        return f"{x / 1_000_000:.2f}M"
+    if x >= 1_000:
+        return f"{x / 1_000:.2f}K"
+    text = f"{x:.2f}"
+    return text[:-1] if text.endswith("0") else text
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=-5_000_000_000, max_value=5_000_000_000), min_size=1, max_size=40))
+def test_labels_match_python_formatting(spark, cents):
+    from vendorlens.functions.expressions import dollar_label
+
+    amounts = [c / 100 for c in cents] + [1125.0, 999999.0, 2675.0, 0.125 * 1000, -0.5]
+    df = spark.createDataFrame([(a,) for a in amounts], "x double")
+    got = [r[0] for r in df.select(dollar_label("x")).collect()]
+    assert got == [_python_label(a) for a in amounts]
