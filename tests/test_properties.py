@@ -97,3 +97,22 @@ def test_labels_match_python_formatting(spark, cents):
     df = spark.createDataFrame([(a,) for a in amounts], "x double")
     got = [r[0] for r in df.select(dollar_label("x")).collect()]
     assert got == [_python_label(a) for a in amounts]
+
+
+def _python_divide(n, d):
+    if n is None or d is None:
+        return None
+    if d != 0:
+        return n / d
+    return math.inf if n > 0 else -math.inf if n < 0 else None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-1000, 1000)), st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=40))
+def test_division_matches_the_rule(spark, pairs):
+    from vendorlens.functions.expressions import safe_divide
+
+    rows = [(None if n is None else float(n), None if d is None else float(d)) for n, d in pairs]
+    df = spark.createDataFrame(rows, "n double, d double")
+    got = [r[0] for r in df.select(safe_divide("n", "d")).collect()]
+    assert got == [_python_divide(n, d) for n, d in rows]
