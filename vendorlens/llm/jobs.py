@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorlens.llm import language, line_runs, mixing, simhash, templates
+from vendorlens.llm import (
+    chat_trees,
+    language,
+    licenses,
+    line_runs,
+    mixing,
+    secret_tags,
+    simhash,
+    templates,
+)
 from vendorlens.sources.tables import read_table
 
 
@@ -47,3 +56,61 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out).select("doc_id", "text", "lang"))
     marked = docs.select("doc_id", held_out.alias("held_out"), "text")
     return language.identify_language(marked, model).drop("text")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    starts = F.col("places.start")
+    base = F.array_sort(F.array_distinct("places.label"))
+    labels = F.array_sort(F.array_union("places.label", "notices.label"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        "score",
+    )
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the fixed patterns'
+    matches, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_tags.scan_secrets(docs, secret_tags.train(docs))
+
+    def listed(spans):
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+        )
+
+    def of_kind(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != secret_tags.FIELD)
+    return found.select(
+        "doc_id",
+        *[of_kind(k) for k in secret_tags.PATTERNS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Conversations written in the chat template and read back from it: turns,
+    the text under the loss mask, and the formatted length."""
+    made = chat_trees.format_conversations(chat_trees.in_turn(conversations))
+    turns = chat_trees.read_back(F.col("formatted"))
+    learned = chat_trees.learned_text(F.col("formatted"), F.col("loss_spans"))
+    text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return made.select("conv_id", turns.alias("turns"), learned.alias("learned"), F.length("formatted").alias("chars")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(text, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.col("chars").cast("long").alias("formatted_chars"),
+    )
