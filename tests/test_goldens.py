@@ -15,7 +15,7 @@ from vendorlens.functions.expressions import dollar_label, lenient_double, round
 from vendorlens.functions.student_t import t_quantile, t_two_sided_p
 from vendorlens.operators import inference, profiling
 from vendorlens.operators import summary as sm
-from vendorlens.operators.quantiles import exact_quantiles
+from vendorlens.operators.quantiles import exact_quantiles, global_rank
 from vendorlens.plans import analyses
 
 # A small made-up chain: brand 10 has padded names, 11 never sells, 20 makes a
@@ -175,16 +175,23 @@ def test_quantiles_and_modes(spark):
     assert (got["t"].mode_text, got["t"].frequency) == ("b", 3)
 
 
-def test_sort_path_equals_buffer_path(spark):
-    rows = [("a", float(i % 17)) for i in range(500)] + [("b", float(i)) for i in range(7)] + [("b", -math.inf)]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
-    levels = [0.0, 0.1, 0.25, 1 / 3, 0.5, 0.9, 1.0]
-    small = exact_quantiles(df, "v", levels, ["k"]).collect()
-    large = exact_quantiles(df, "v", levels, ["k"], max_group_rows=0).collect()
-    def pairs(rows):
-        return sorted(((r.k, r.level), r.value) for r in rows)
+def test_quantiles_of_groups_with_frequent_values(spark):
+    groups = {"a": [float(i % 17) for i in range(500)], "b": [float(i) for i in range(7)] + [-math.inf], "c": [0.0] * 900 + [5.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double").repartition(6)
+    levels = [0.0, 0.25, 1 / 3, 0.5, 0.9, 1.0]
+    got = {(r.k, r.level): r.value for r in exact_quantiles(df, "v", levels, ["k"]).collect()}
+    assert len(got) == len(groups) * len(levels)
+    for (k, level), value in got.items():
+        ordered = sorted(groups[k])
+        at = level * (len(ordered) - 1)
+        low, high = ordered[int(at)], ordered[min(int(at) + 1, len(ordered) - 1)]
+        want = low if at == int(at) or low == high else None if math.isinf(low) else low + (at - int(at)) * (high - low)
+        assert value == (want if want is None else pytest.approx(want))
 
-    assert pairs(small) == pairs(large)
+
+def test_two_million_rows_get_different_ranks(spark):
+    ranked = global_rank(spark.range(2_000_000).select(F.pmod(F.hash("id"), F.lit(1000)).alias("v"), "id"), [F.col("v"), F.col("id")])
+    assert tuple(ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()) == (2_000_000, 1, 2_000_000)
 
 
 def test_terciles_keep_equal_values_together(spark):
@@ -242,8 +249,6 @@ def test_interval_and_welch_vectors(spark):
 def test_global_rank_matches_row_number(spark):
     from pyspark.sql import Window
 
-    from vendorlens.operators.quantiles import global_rank
-
     rows = [(i % 37, f"d{i:04d}") for i in range(400)]
     df = spark.createDataFrame(rows, "sales int, name string").repartition(7)
     order = [F.asc("sales"), F.asc("name")]

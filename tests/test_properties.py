@@ -26,9 +26,8 @@ LEVELS = [0.0, 0.15, 0.25, 1 / 3, 0.5, 2 / 3, 0.75, 0.85, 1.0]
 def test_quantiles_equal_a_sorted_list(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(3)
     want = [float(np.quantile(np.array(values, dtype=float), q)) for q in LEVELS]
-    for limit in (1_000_000, 0):
-        got = {round(r.level, 9): r.value for r in exact_quantiles(df, "v", LEVELS, max_group_rows=limit).collect()}
-        assert [got[round(q, 9)] for q in LEVELS] == pytest.approx(want, abs=1e-9)
+    got = {round(r.level, 9): r.value for r in exact_quantiles(df, "v", LEVELS).collect()}
+    assert [got[round(q, 9)] for q in LEVELS] == pytest.approx(want, abs=1e-9)
 
 
 def test_histogram_counts_add_up(spark):

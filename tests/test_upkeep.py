@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, sf_dir
 from vendorlens.operators import summary as sm
+from vendorlens.operators.trends import vendor_monthly_trend
 from vendorlens.plans import incremental
+from vendorlens.sources.csv_files import ingest_csv_folder
+from vendorlens.sources.storage import write_table
 from vendorlens.sources.tables import read_sources
 
 
@@ -38,7 +41,7 @@ def test_three_batches_merge_into_the_full_summary(spark):
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = "upkeep_" + uuid.uuid4().hex[:8]
-    for i in range(3):
+    for i in (0, 1, 1, 2):  # a batch that runs twice counts once
         stored = incremental.upsert_vendor_summary(
             spark,
             part(src.purchases, "PODate", i),
@@ -46,7 +49,41 @@ def test_three_batches_merge_into_the_full_summary(spark):
             part(src.sales, "SalesDate", i),
             part(src.vendor_invoice, "InvoiceDate", i),
             root,
+            str(i),
             table,
         )
     full = sm.vendor_summary(src.purchases, src.purchase_prices, src.sales, src.vendor_invoice)
     assert_same_rows(stored.collect(), full.collect(), stored.columns)
+
+
+def test_a_failed_write_keeps_the_old_rows(spark):
+    root, name = tempfile.mkdtemp(prefix="run-", dir="/tmp"), "kept_" + uuid.uuid4().hex[:8]
+    write_table(spark.range(5), name, root)
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_table(broken, name, root)
+    assert spark.table(name).count() == 5
+    assert write_table(spark.table(name).where("id > 1"), name, root, key="id").count() == 3
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} ('key')").first()["value"] == "id"
+
+
+def test_resume_after_a_complete_run(spark):
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    manifest, names = "manifest_" + uuid.uuid4().hex[:8], ["t" + uuid.uuid4().hex[:8] for _ in range(2)]
+    for name in names:
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write("a,b\n1,x\n2,y\n3,z\n4,w\n")
+    ingest_csv_folder(spark, folder, root, manifest=manifest)
+    # A second run stops inside the second file.
+    ingest_csv_folder(spark, folder, root, manifest=manifest, only=[f"{n}.csv" for n in sorted(names)])
+    write_table(spark.table(manifest).where(F.col("table_name") == min(names)), manifest, root)
+    write_table(spark.table(max(names)).limit(1), max(names), root)
+    done = ingest_csv_folder(spark, folder, root, resume=True, manifest=manifest).collect()
+    assert sorted((r.table_name, r.rows_stored) for r in done) == [(n, 4) for n in sorted(names)]
+
+
+def test_months_without_purchases_count_as_zero(spark):
+    bought = spark.sql("SELECT 1L VendorNumber, to_date(d) PODate, CAST(v AS decimal(15,2)) Dollars FROM VALUES ('2025-01-03', 10), ('2025-03-04', 7) t(d, v)")
+    sold = spark.sql("SELECT 1L VendorNo, to_date(d) SalesDate, CAST(v AS decimal(15,2)) SalesDollars FROM VALUES ('2025-02-03', 4), ('2025-06-01', 5) t(d, v)")
+    rows = vendor_monthly_trend(bought, sold).orderBy("month").collect()
+    assert [(r.month.month, r.purchase_change, r.sales_change) for r in rows] == [(1, None, None), (2, -10, 4), (3, 7, -4), (6, 0, 5)]

@@ -69,11 +69,11 @@ def lenient_double(c: Column | str) -> Column:
 
 
 def strict_double(c: Column | str, what: str = "value") -> Column:
-    """Text to double; text that is not a number stops the job."""
+    """Text to double; text that is not a plain decimal number stops the job."""
     text = strip_text(col_of(c).cast("string"))
     return (
         F.when(text.isNull(), F.lit(None).cast("double"))
-        .when(text.rlike(NUMERIC_TEXT), text.cast("double"))
+        .when(text.rlike(DECIMAL_TEXT), text.cast("double"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"{what} is not a number: "), text)).cast("double")
         )

@@ -111,8 +111,9 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
         ]
     )
-    return stats.join(wide, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return named.join(stats, "column_name", "left").join(wide, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 

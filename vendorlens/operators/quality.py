@@ -74,7 +74,7 @@ def vendor_lookup(purchases, purchase_prices, vendor_invoice, sales, vendor: int
     ]
     out = None
     for name, df in parts:
-        part = df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+        part = df.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
 

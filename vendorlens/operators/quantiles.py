@@ -7,25 +7,15 @@ Spark's ``percentile`` aggregate computes the same thing, but it holds all
 distinct values of a group in one buffer on one task, which does not
 scale to a column of billions of values.  ``exact_quantiles`` instead
 
-1. sorts the values by (key, value) with a range-partitioned sort, so one
-   large group is spread over many partitions;
-2. numbers the rows inside each sorted partition
-   (``monotonically_increasing_id`` holds the partition and the row
-   position), stores the numbered rows once in the shared checkpoint
-   folder, and counts the rows of each (partition, key) block;
-3. turns the counts into each block's first global rank per key (a window
-   over the small block table), and the wanted ranks floor(q * (n - 1))
-   and the one above into (partition, position) pairs;
-4. picks those rows with a broadcast join of the wanted positions, whose
-   size is keys x levels x 2, and interpolates.
-
-The data itself is shuffled once (the sort); everything else touches
-only per-partition counts and the picked rows.
-
-Groups whose size is checked to be at most ``max_group_rows`` take a
-shorter path: one aggregate that sorts each group's values in a single
-buffer and picks the two neighbours by index.  The check is a count per
-group, so a buffer is only ever as large as the proven bound.
+1. counts equal values, so that a frequent value is one row;
+2. sorts the distinct values by (key, value) over many partitions and stores
+   them once in the shared checkpoint folder;
+3. sums the counts of each (partition, key) block, which gives the first rank
+   of every block and tells which block holds each wanted rank;
+4. sums the counts inside those blocks only, picks the values at the wanted
+   ranks and interpolates.
+
+This is the only method, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -58,13 +48,6 @@ def _numbered(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     """lo + frac * (hi - lo) with the convention that a result mixing
     infinities, or putting weight on an infinity next to a different
@@ -84,7 +67,6 @@ def exact_quantiles(
     value: str,
     levels: Sequence[float],
     keys: Sequence[str] = (),
-    max_group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per ``keys``.
 
@@ -98,13 +80,44 @@ def exact_quantiles(
     if not keys:
         data = data.withColumn("_all", F.lit(0))
     data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = data.groupBy(*grouping, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = _numbered(counts, [*grouping, "_v"])
 
-    largest = data.groupBy(*grouping).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_group_rows:
-        result = _quantiles_in_buffers(data, levels, grouping)
-    else:
-        result = _quantiles_by_sort(data, levels, grouping)
-    return result.drop("_all") if not keys else result
+    blocks = ordered.groupBy("_pid", *grouping).agg(F.sum("_c").alias("_rows"))
+    before = Window.partitionBy(*grouping).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns(
+        {
+            "_start": F.coalesce(F.sum("_rows").over(before), F.lit(0)),
+            "_n": F.sum("_rows").over(Window.partitionBy(*grouping)),
+        }
+    )
+    # A block can hold several wanted ranks; each becomes a rank inside it.
+    wanted = (
+        _level_positions(blocks, levels)
+        .withColumn("_rank", F.explode(F.array_distinct(F.array("_lo", "_hi"))))
+        .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_rows")))
+        .select(
+            *[F.col(k).alias(f"_of_{k}") for k in grouping], F.col("_pid").alias("_block"), "level", "_frac",
+            (F.col("_rank") == F.col("_lo")).alias("_is_lo"), (F.col("_rank") == F.col("_hi")).alias("_is_hi"),
+            (F.col("_rank") - F.col("_start")).alias("_inside"),
+        )
+    )
+    same = F.col("_pid") == F.col("_block")
+    for k in grouping:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    upto = F.sum("_c").over(Window.partitionBy("_pid", *grouping).orderBy("_v"))
+    picked = (
+        ordered.join(wanted, same, "left_semi")
+        .withColumn("_upto", upto)
+        .join(wanted, same & (F.col("_inside") < F.col("_upto")) & (F.col("_inside") >= F.col("_upto") - F.col("_c")))
+    )
+    result = picked.groupBy(*grouping, "level").agg(
+        F.max(F.when(F.col("_is_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_is_hi"), F.col("_v"))).alias("_vhi"),
+        F.max("_frac").alias("_frac"),
+    )
+    value_at = interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac"))
+    return result.select(*keys, "level", value_at.alias("value"))
 
 
 def _level_positions(df: DataFrame, levels: Sequence[float]) -> DataFrame:
@@ -117,63 +130,13 @@ def _level_positions(df: DataFrame, levels: Sequence[float]) -> DataFrame:
     )
 
 
-def _quantiles_in_buffers(data: DataFrame, levels: Sequence[float], grouping: list[str]) -> DataFrame:
-    """Each (size-checked) group's values sorted in one array."""
-    sorted_values = data.groupBy(*grouping).agg(F.sort_array(F.collect_list("_v")).alias("_a"))
-    at = _level_positions(sorted_values.withColumn("_n", F.size("_a").cast("long")), levels)
-    vlo = F.get(F.col("_a"), F.col("_lo").cast("int"))
-    vhi = F.get(F.col("_a"), F.col("_hi").cast("int"))
-    return at.select(*grouping, "level", interpolate(vlo, vhi, F.col("_frac")).alias("value"))
-
-
-def _quantiles_by_sort(data: DataFrame, levels: Sequence[float], grouping: list[str]) -> DataFrame:
-    """Any group size: a distributed sort and a pick of the wanted ranks."""
-    ordered = _numbered(data, [*grouping, "_v"])
-
-    blocks = ordered.groupBy("_pid", *grouping).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first")
-    )
-    before = Window.partitionBy(*grouping).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns(
-        {
-            "_start": F.coalesce(F.sum("_c").over(before), F.lit(0)),
-            "_n": F.sum("_c").over(Window.partitionBy(*grouping)),
-        }
-    )
-
-    wanted = (
-        _level_positions(blocks.select(*grouping, "_n").dropDuplicates(grouping), levels)
-        .withColumn("_side", F.explode(F.array(F.lit("lo"), F.lit("hi"))))
-        .withColumn("_rank", F.when(F.col("_side") == "lo", F.col("_lo")).otherwise(F.col("_hi")))
-    )
-    b = blocks.alias("b")
-    w = wanted.alias("w")
-    located = w.join(
-        b,
-        _null_safe_on(w, b, grouping)
-        & (F.col("w._rank") >= F.col("b._start"))
-        & (F.col("w._rank") < F.col("b._start") + F.col("b._c")),
-        "inner",
-    ).select(
-        *[F.col(f"w.{k}").alias(k) for k in grouping],
-        F.col("w.level").alias("level"),
-        F.col("w._side").alias("_side"),
-        F.col("w._frac").alias("_frac"),
-        F.col("b._pid").alias("_pid"),
-        (F.col("b._first") + F.col("w._rank") - F.col("b._start")).alias("_pos"),
-    )
-    # The picked positions are keys x levels x 2 rows at most.
-    picked = ordered.join(F.broadcast(located), ["_pid", "_pos", *grouping], "inner")
-    result = picked.groupBy(*grouping, "level").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
-        F.first("_frac").alias("_frac"),
-    )
-    return result.select(
-        *grouping,
-        "level",
-        interpolate(F.col("_vlo"), F.col("_vhi"), F.col("_frac")).alias("value"),
-    )
+def every_level(found: DataFrame, levels: Sequence[float], key: str | None = None, values: Sequence[str] = ()) -> DataFrame:
+    """``found`` with a row, NULL where there were no values, for each level
+    (and each of ``values`` in column ``key``)."""
+    spark = found.sparkSession
+    rows = [(v, float(q)) for v in values for q in levels] if key else [(float(q),) for q in levels]
+    grid = spark.createDataFrame(rows, f"{key} string, level double" if key else "level double")
+    return grid.join(found, [key, "level"] if key else ["level"], "left")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

@@ -44,22 +44,29 @@ def freight_share_by_vendor(purchases: DataFrame, vendor_invoice: DataFrame) ->
 def vendor_monthly_trend(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     """Per vendor number and calendar month: purchase dollars (by order
     date), sales dollars (by sales date), and the change of each from the
-    vendor's previous month with data (NULL for its first month)."""
+    month before.  A month without purchases or sales counts as 0; only a
+    vendor's first month has no change."""
     bought = purchases.groupBy(
         "VendorNumber", F.trunc("PODate", "month").alias("month")
     ).agg(F.sum("Dollars").cast("decimal(25,2)").alias("purchase_dollars"))
     sold = sales.groupBy(
         F.col("VendorNo").alias("VendorNumber"), F.trunc("SalesDate", "month").alias("month")
     ).agg(F.sum("SalesDollars").cast("decimal(25,2)").alias("sales_dollars"))
-    months = bought.join(sold, ["VendorNumber", "month"], "full_outer")
+    months = bought.join(sold, ["VendorNumber", "month"], "full_outer").fillna(0, ["purchase_dollars", "sales_dollars"])
     w = Window.partitionBy("VendorNumber").orderBy("month")
+    last = F.lag("month").over(w)
+
+    def change(column: str):
+        before = F.when(last == F.add_months("month", -1), F.lag(column).over(w)).when(last.isNotNull(), F.lit(0))
+        return (F.col(column) - before).cast("decimal(26,2)")
+
     return months.select(
         "VendorNumber",
         "month",
         "purchase_dollars",
         "sales_dollars",
-        (F.col("purchase_dollars") - F.lag("purchase_dollars").over(w)).cast("decimal(26,2)").alias("purchase_change"),
-        (F.col("sales_dollars") - F.lag("sales_dollars").over(w)).cast("decimal(26,2)").alias("sales_change"),
+        change("purchase_dollars").alias("purchase_change"),
+        change("sales_dollars").alias("sales_change"),
     )
 
 

@@ -18,7 +18,7 @@ from vendorlens.operators import inference, models, profiling, quality
 from vendorlens.operators import summary as sm
 from vendorlens.plans import analyses
 from vendorlens.sources.csv_files import ingest_csv_folder, write_csv
-from vendorlens.sources.storage import replace_table, write_table
+from vendorlens.sources.storage import write_table
 
 SUMMARY_TABLE = "vendor_sales_summary"
 PROFITABLE_TABLE = "profitable_summary"
@@ -115,7 +115,7 @@ def run_full_analysis(spark: SparkSession, csv_folder: str, root: str, export_di
         raw = sm.raw_summary(src["purchases"], src["purchase_prices"], src["retail_sales"], src["vendor_invoice"])
         write_table(sm.clean_summary(raw), SUMMARY_TABLE, root)
         steps.append(("build_summary", SUMMARY_TABLE))
-    replace_table(sm.recompute_summary(spark.table(SUMMARY_TABLE)), SUMMARY_TABLE, root)
+    write_table(sm.recompute_summary(spark.table(SUMMARY_TABLE)), SUMMARY_TABLE, root)
     steps.append(("refresh_summary", SUMMARY_TABLE))
 
     summary = spark.table(SUMMARY_TABLE)

@@ -6,11 +6,12 @@ were not yet bought.  So the job stores the three partial aggregates the
 summary is made of -- purchase totals per the seven summary keys, sales
 totals per vendor and brand, freight per vendor -- next to the summary.
 
-A new batch is aggregated the same way, unioned with the stored partials
-and summed again per key (sums are associative, and a key whose values
-were all NULL stays NULL), and the summary is rebuilt from the merged
-partials.  Only aggregated rows are rewritten; old input lines are never
-read again.  The result equals a rebuild over all batches.
+A new batch is aggregated the same way and stored under its batch id, and
+the summary is rebuilt from the totals of all batches (sums are associative,
+and a key whose values were all NULL stays NULL).  A batch that is run again,
+after a stop or by mistake, replaces its own totals, so nothing counts twice.
+Old input lines are never read again.  The result equals a rebuild over all
+batches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.operators import summary as sm
-from vendorlens.sources.storage import replace_table, write_table
+from vendorlens.sources.storage import location, write_table
 
 _SUMS = {
     "purchase": (sm.PURCHASE_KEYS, {"TotalPurchaseQuantity": "bigint", "TotalPurchaseDollars": "decimal(25,2)"}),
@@ -48,11 +49,12 @@ def batch_partials(purchases, purchase_prices, sales, vendor_invoice) -> dict[st
     }
 
 
-def merge_partials(stored: DataFrame, batch: DataFrame, kind: str) -> DataFrame:
-    """Union stored and new partial totals and sum them again per key."""
+def stored_totals(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The totals of all stored batches, summed per key."""
     keys, sums = _SUMS[kind]
-    both = stored.select(*keys, *sums).unionByName(batch.select(*keys, *sums))
-    return both.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+    return (
+        spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+    )
 
 
 def upsert_vendor_summary(
@@ -62,6 +64,7 @@ def upsert_vendor_summary(
     sales: DataFrame,
     vendor_invoice: DataFrame,
     root: str,
+    batch_id: str,
     summary_table: str = "vendor_sales_summary",
 ) -> DataFrame:
     """Merge one batch of purchases, sales and invoices into the stored
@@ -69,18 +72,18 @@ def upsert_vendor_summary(
 
     Groups seen before are updated, new groups inserted, every row of a
     vendor gets its new freight total, and the KPIs are recomputed.
+    Running a ``batch_id`` again replaces what it stored before.
     """
-    batch = batch_partials(purchases, purchase_prices, sales, vendor_invoice)
-    merged = {}
-    for kind, rows in batch.items():
-        name = partial_table(summary_table, kind)
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-            merged[kind] = replace_table(merge_partials(spark.table(name), rows, kind), name, root)
-        else:
-            merged[kind] = write_table(rows, name, root)
-    rebuilt = sm.clean_summary(sm.join_summary(merged["purchase"], merged["sales"], merged["freight"]))
-    return write_table(rebuilt, summary_table, root)
+    totals = {}
+    for kind, rows in batch_partials(purchases, purchase_prices, sales, vendor_invoice).items():
+        path = location(root, partial_table(summary_table, kind))
+        (
+            rows.withColumn("batch", F.lit(f"id-{batch_id}"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+        )
+        totals[kind] = stored_totals(spark, path, kind)
+    rebuilt = sm.clean_summary(sm.join_summary(totals["purchase"], totals["sales"], totals["freight"]))
+    return write_table(rebuilt, summary_table, root, key="VendorNumber, Brand")
 
 
 def refresh_summary_table(spark: SparkSession, root: str, summary_table: str = "vendor_sales_summary") -> DataFrame:
@@ -89,4 +92,4 @@ def refresh_summary_table(spark: SparkSession, root: str, summary_table: str = "
     names.  The table is replaced only after the new rows are completely
     written (staged), and a second run leaves it unchanged."""
     spark.catalog.refreshTable(summary_table)
-    return replace_table(sm.recompute_summary(spark.table(summary_table)), summary_table, root)
+    return write_table(sm.recompute_summary(spark.table(summary_table)), summary_table, root, key="VendorNumber, Brand")

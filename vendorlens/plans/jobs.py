@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vendorlens.operators import inference, models, profiling, quality
 from vendorlens.operators import summary as sm
-from vendorlens.operators.quantiles import approx_quantiles, exact_quantiles
+from vendorlens.operators.quantiles import approx_quantiles, every_level, exact_quantiles
 from vendorlens.plans import analyses
 from vendorlens.session import materialize, store_root
 from vendorlens.sources.storage import location, write_table
@@ -73,7 +73,7 @@ def build_vendor_summary(spark: SparkSession, data_dir: str, root: str | None =
     """Build S and store it as table vendor_sales_summary, replacing it."""
     src = read_sources(spark, data_dir)
     summary = sm.vendor_summary(src.purchases, src.purchase_prices, src.sales, src.vendor_invoice)
-    return write_table(summary, SUMMARY_TABLE, root or store_root(spark))
+    return write_table(summary, SUMMARY_TABLE, root or store_root(spark), key="VendorNumber, Brand")
 
 
 def clean_summary_derive_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,11 +182,13 @@ def summary_exact_quantiles(
     levels=DEFAULT_LEVELS,
 ) -> DataFrame:
     long = profiling.to_long(shared_profitable_of(spark, data_dir), list(measures), name="measure")
-    return exact_quantiles(long, "value", list(levels), ["measure"]).select("measure", "level", "value")
+    found = exact_quantiles(long, "value", list(levels), ["measure"])
+    return every_level(found, levels, "measure", measures).select("measure", "level", "value")
 
 
 def approx_sales_cohort_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_quantiles(profitable_of(spark, data_dir), "TotalSalesDollars", [0.25, 0.75])
+    found = approx_quantiles(profitable_of(spark, data_dir), "TotalSalesDollars", [0.25, 0.75])
+    return every_level(found, [0.25, 0.75])
 
 
 def approx_summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,16 +278,20 @@ def summary_duplicate_keys(spark: SparkSession, data_dir: str, root: str | None
     the (VendorNumber, Brand) keys on more than one summary row."""
     from vendorlens.sources.storage import create_typed_table
 
-    create_typed_table(spark, SUMMARY_TABLE, sm.SUMMARY_TYPES, root or store_root(spark))
+    create_typed_table(spark, SUMMARY_TABLE, sm.SUMMARY_TYPES, root or store_root(spark), "VendorNumber, Brand")
     return quality.duplicate_summary_keys(summary_of(spark, data_dir))
 
 
 def validate_volume_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the price-list rows whose Volume is not a number in a
-    quarantine table and return them.  The list passed when the stored
-    table is empty (``quality.volume_check`` returns that verdict)."""
-    rejected = quality.invalid_volume_rows(read_table(spark, data_dir, "purchase_prices"))
-    return write_table(rejected, "price_list_volume_quarantine", root or store_root(spark))
+    quarantine table and return them, and store whether the list passed in
+    table ``price_list_volume_check``."""
+    prices = read_table(spark, data_dir, "purchase_prices")
+    root = root or store_root(spark)
+    rejected = write_table(quality.invalid_volume_rows(prices), "price_list_volume_quarantine", root)
+    verdict = rejected.agg((F.count(F.lit(1)) == 0).alias("passed"), F.count(F.lit(1)).alias("rejected_rows"))
+    write_table(verdict, "price_list_volume_check", root)
+    return rejected
 
 
 def purchases_excluded_from_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -60,21 +60,12 @@ def store_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        shared_checkpoint_dir(spark)
-    except RuntimeError:
-        return False
-    return True
-
-
 def materialize(df):
     """Write a result that several branches of a plan reuse once, to the
     shared checkpoint folder, and read it back with its lineage cut.
 
-    Without a checkpoint folder the plan stays lazy (still correct, but
-    each branch recomputes the result).
+    A session without a checkpoint folder is an error: branches that each
+    compute the rows anew could disagree on their order and numbering.
     """
-    if not has_checkpoint_dir(df.sparkSession):
-        return df
+    shared_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -106,28 +106,16 @@ def read_csv_declared(spark: SparkSession, path: str, schema: str, multi_line: b
 def list_csv_entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     """(name, path) of every direct entry of ``folder`` ending in .csv.
 
-    Files are listed through Spark's ``binaryFile`` source (paths only,
-    no content is read), so the listing works on any file system Spark
-    can read.  An entry may be a single file or a folder of part files;
-    the file paths themselves are metadata, not table rows.
+    Only the folder's own entries are listed, through Spark's file system
+    layer; an entry may be a single file or a folder of part files.
     """
     root = folder.rstrip("/")
-    try:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-        paths = [r[0] for r in listing.select("path").collect()]
-    except Exception as err:  # a missing or empty folder lists nothing
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    bare = root.split(":", 1)[-1] if "://" not in root else root.split("://", 1)[-1]
-    bare = "/" + bare.lstrip("/")
-    entries = {}
-    for path in paths:
-        tail = path.split(bare, 1)[-1].lstrip("/")
-        name = tail.split("/", 1)[0]
-        if name.endswith(".csv"):
-            entries[name] = f"{root}/{name}"
-    return sorted(entries.items())
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(path)]
+    return [(name, f"{root}/{name}") for name in sorted(names) if name.endswith(".csv")]
 
 
 MANIFEST = "ingest_manifest"
@@ -151,9 +139,10 @@ def ingest_csv_folder(
 ) -> DataFrame:
     """Load every ``.csv`` entry of ``folder`` into a table named after it.
 
-    Each table is replaced whole.  With ``resume``, entries the manifest
-    already lists as loaded are skipped, and every other entry is loaded
-    again from scratch, which replaces anything a stopped run left behind.
+    Each table is replaced whole.  A run first strikes the folder's entries
+    from the manifest and then lists each one as it is loaded.  With
+    ``resume``, the entries listed by the stopped run are skipped and every
+    other one is loaded from scratch.
     Returns (table_name, rows_loaded) for the entries loaded by this call,
     or for all entries when resuming (the stored row counts).
     A folder without CSV entries is an error and writes nothing.
@@ -164,6 +153,9 @@ def ingest_csv_folder(
     if not entries:
         raise FileNotFoundError(f"no .csv files in {folder}")
     done = _manifest_rows(spark, manifest, folder) if resume else set()
+    if not resume and spark.catalog.tableExists(manifest):
+        mine = (F.col("folder") == folder) & F.col("entry").isin([name for name, _ in entries])
+        write_table(spark.table(manifest).where(~mine), manifest, root)
     loaded = []
     for name, path in entries:
         table = name[: -len(".csv")]

@@ -1,14 +1,17 @@
 """Storing result tables.
 
 Tables are Parquet folders registered in the session catalog under their
-name, with an explicit location below a store root.  Replacing a table is
-staged: the new rows are written completely to a sibling folder first and
-only then copied over the old table, so a job that reads a table can also
-replace it, and a failed job never leaves a half-written target behind.
+name, with an explicit location below a store root.  Replacing a table
+writes all new rows to a new folder first and then points the table at it.
+So a job may replace a table that it reads, and after a failed write the
+table still has its old rows.  Folders of earlier versions stay until the
+owner of the store root removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,25 +19,29 @@ def location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, name: str, root: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as table ``name`` below ``root`` and return the stored rows."""
-    spark = df.sparkSession
-    (df.write.mode(mode).format("parquet").option("path", location(root, name)).saveAsTable(name))
-    return spark.table(name)
-
-
-def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Replace table ``name`` with ``df`` once all of ``df``'s rows are written.
+def write_table(
+    df: DataFrame, name: str, root: str, mode: str = "overwrite", key: str | None = None
+) -> DataFrame:
+    """Write ``df`` as table ``name`` below ``root`` and return the stored rows.
 
-    ``df`` may read the very table it replaces.  The rows go to a staging
-    table first; the target is overwritten from the staging copy, never
-    from a plan that still reads the target.
+    ``overwrite`` replaces the table once all rows are written, also when
+    ``df`` reads it.  ``key`` names the columns that identify a row, recorded
+    in the table's properties.
     """
     spark = df.sparkSession
-    staging = f"{name}__staging"
-    write_table(df, staging, root)
-    spark.catalog.refreshTable(staging)
-    write_table(spark.table(staging), name, root)
+    if mode == "append" and spark.catalog.tableExists(name):
+        df.write.mode("append").format("parquet").saveAsTable(name)
+        return spark.table(name)
+    folder = f"{location(root, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == stored.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    if key:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('key' = '{key}')")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -43,13 +50,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def create_typed_table(spark: SparkSession, name: str, types: dict[str, str], root: str) -> None:
+def create_typed_table(spark: SparkSession, name: str, types: dict[str, str], root: str, key: str) -> None:
     """Declare table ``name`` with the given column types unless it exists.
 
-    The table's key is documented, not enforced: Spark tables hold no
-    constraints, so repeated keys are reported by a query instead.
+    The ``key`` columns are recorded in the table's properties, not enforced:
+    Spark tables hold no constraints, so a query reports repeated keys.
     """
     columns = ", ".join(f"`{c}` {t}" for c, t in types.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location(root, name)}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location(root, name)}/declared'"
     )
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('key' = '{key}')")

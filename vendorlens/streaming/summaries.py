@@ -61,6 +61,8 @@ def read_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("quote", '"').option("escape", '"')
+        # A file with other columns, another order or bad values stops the stream.
+        reader = reader.option("enforceSchema", False).option("mode", "FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path)
