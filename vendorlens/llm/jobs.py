@@ -12,6 +12,7 @@ from vendorlens.llm import (
     licenses,
     line_runs,
     mixing,
+    repeats,
     secret_tags,
     simhash,
     templates,
@@ -26,6 +27,12 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that also stand elsewhere."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items' ids."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
