@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vendorlens.llm.tasks import Scratch
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -73,14 +75,17 @@ def mix_sources(
 
     Documents are numbered within (source, size class, slot) groups of about
     ``group_docs`` rows, and the groups' own sums place them in the source's
-    order, so no source has to fit in one task.
+    order, so no source has to fit in one task.  The sums come from stored
+    sizes, so the texts are read twice in all.
     """
     new = {"size", "source_size", "target", "copies"}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
-    row = docs.select(F.struct(*kept).alias("_row"), F.col("source"), word_count(F.col("text")).alias("size"))
+    size = word_count(F.col("text")).alias("size")
     # Sizes of one class differ by about a tenth.
-    classed = row.withColumn("_class", F.floor(F.log2(F.col("size") + 1) * 7).cast("int"))
-    classes = classed.groupBy("source", "_class").agg(F.count(F.lit(1)).alias("_docs"), F.sum("size").alias("_words"))
+    size_class = F.floor(F.log2(F.col("size") + 1) * 7).cast("int")
+    classed = docs.select(F.struct(*kept).alias("_row"), "source", size).withColumn("_class", size_class)
+    sized = Scratch(docs.sparkSession).store(docs.select("doc_id", "source", size).withColumn("_class", size_class))
+    classes = sized.groupBy("source", "_class").agg(F.count(F.lit(1)).alias("_docs"), F.sum("size").alias("_words"))
     sizes = classes.groupBy("source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(sizes, weights, budget, max_repeats).select(
         F.col("source").alias("_source"), "source_size", "target"
@@ -98,7 +103,7 @@ def mix_sources(
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_of_class"))
     ).withColumn("_slot", F.pmod(F.xxhash64(F.lit(seed), "_row.doc_id"), F.col("_slots")))
     group = ["source", "_class", "_slot"]
-    slots = classed.select("source", "_class", "_row.doc_id").join(
+    slots = sized.select("source", "_class", "doc_id").join(
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_of_class"))
     )
     slots = (
