@@ -1,11 +1,12 @@
 """Column expressions shared by every operator.
 
-All of them are built from ``pyspark.sql.functions`` so they stay inside
-whole-stage code generation; none of them calls back into Python.
+All but ``composed`` are built from ``pyspark.sql.functions`` so they stay
+inside whole-stage code generation and never call back into Python.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def strip_text(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
 
 
+def composed(c: Column | str) -> Column:
+    """Text in Unicode normal form C, so that an accent is encoded one way.
+
+    Spark has no function for it; this one runs in Python over Arrow
+    batches, so apply it to summed rows, not to lines."""
+
+    @F.pandas_udf("string")
+    def compose(text: pd.Series) -> pd.Series:
+        return text.str.normalize("NFC")
+
+    return compose(col_of(c))
+
+
 def lenient_double(c: Column | str) -> Column:
     """Text to double; text that is not a number becomes NULL."""
     text = F.trim(strip_text(col_of(c).cast("string")))

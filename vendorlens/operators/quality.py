@@ -34,19 +34,13 @@ def purchases_excluded_from_summary(purchases: DataFrame, purchase_prices: DataF
     """Purchase lines the summary leaves out, with the reason: 'price'
     when the unit price is NULL or not above 0, else 'unlisted' when no
     price-list row has the brand."""
-    bad_price = purchases.where(~F.coalesce(F.col("PurchasePrice") > 0, F.lit(False))).withColumn(
-        "reason", F.lit("price")
-    )
     # One row per listed brand: the side the lines are checked against
     # stays as small as the catalog, whatever the list's repeats.
-    listed = purchase_prices.select("Brand").where(F.col("Brand").isNotNull()).distinct()
-    unlisted = (
-        purchases.where(F.col("PurchasePrice") > 0)
-        .join(listed, "Brand", "left_anti")
-        .withColumn("reason", F.lit("unlisted"))
-    )
-    cols = purchases.columns + ["reason"]
-    return bad_price.select(*cols).unionByName(unlisted.select(*cols))
+    listed = purchase_prices.select(F.col("Brand").alias("_listed")).where(F.col("_listed").isNotNull()).distinct()
+    priced = F.coalesce(F.col("PurchasePrice") > 0, F.lit(False))
+    reason = F.when(~priced, "price").when(F.col("_listed").isNull(), "unlisted")
+    checked = purchases.join(listed, F.col("Brand") == F.col("_listed"), "left")
+    return checked.select(*purchases.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def duplicate_summary_keys(summary: DataFrame) -> DataFrame:
@@ -122,26 +116,13 @@ def busiest_sales_vendor(sales: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("VendorNo")).limit(1).select("VendorNo")
 
 
-def approx_distinct_per_key(
-    df: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Approximate distinct count of ``value`` per ``key``.
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct count of ``value`` per ``key``, in one pass.
 
-    HyperLogLog++ sketches give each key's estimate within ``rsd``.  Keys
-    whose estimate is small (below ``exact_below``) are recounted exactly
-    from their distinct pairs, which are few by construction, so small
-    counts are exact while large ones never need exact distinct state.
+    A theta sketch keeps the smallest ``2**log_entries`` hashes of a key's
+    values.  Counts up to that many are exact; beyond it the relative error
+    is about ``2**(-log_entries / 2)``, below 1% by default.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(key, value)
-    est = rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (
-        rows.join(small, key, "left_semi")
-        .groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias("_r"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("brands")
-    )
+    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return rows.groupBy(key).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("brands"))

@@ -233,7 +233,10 @@ def clean_summary_derive_first(raw: DataFrame) -> DataFrame:
 def recompute_summary(stored: DataFrame) -> DataFrame:
     """Re-clean a stored summary: recompute the four KPIs from its totals,
     read Volume leniently, fill NULL numbers (KPIs included) with 0 and
-    strip the names.  Running it on its own output changes nothing."""
+    strip the names.  Running it on its own output changes nothing.  A
+    summary stored without Volume or names gets them as missing values."""
+    absent = [c for c in ("Volume", "VendorName", "Description") if c not in stored.columns]
+    stored = stored.withColumns({c: F.lit(None).cast("string") for c in absent})
     df = derive_kpis(stored).withColumn("Volume", lenient_double("Volume"))
     return _typed(_strip_names(_fill_zero(df, NUMERIC_SUMMARY_COLUMNS)))
 

@@ -10,6 +10,7 @@ summary's joins; each analysis result is written as its own table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,7 @@ def _analyses(summary: DataFrame, profitable: DataFrame) -> dict[str, Callable[[
         "top_brands_by_sales": lambda: analyses.top_brands_by_sales(profitable),
         "vendor_purchase_contribution": lambda: analyses.vendor_purchase_contribution(profitable),
         "top_vendor_share_with_other": lambda: analyses.top_vendor_share_with_other(profitable),
+        "order_size_buckets": lambda: analyses.order_size_buckets(profitable),
         "bulk_purchase_effect": lambda: analyses.bulk_purchase_effect(profitable),
         "unit_price_box_by_order_size": lambda: analyses.unit_price_box_by_order_size(profitable),
         "low_turnover_vendors": lambda: analyses.low_turnover_vendors(summary),
@@ -134,3 +136,25 @@ def run_full_analysis(spark: SparkSession, csv_folder: str, root: str, export_di
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def analyse_summary_csv(spark: SparkSession, csv_folder: str, root: str, export_dir: str) -> DataFrame:
+    """The full run for a folder that holds only an exported summary,
+    reported as ten headline (figure, value) rows: rows loaded and analysed,
+    the mean margin of both sales cohorts with its interval, and the test of
+    their difference.  Figures that the data cannot give are NULL."""
+    run_full_analysis(spark, csv_folder, root, export_dir)
+    count = F.count(F.lit(1)).cast("double")
+    figures = [
+        spark.table(SUMMARY_TABLE).agg(count.alias("rows_loaded")),
+        spark.table(PROFITABLE_TABLE).agg(count.alias("rows_analysed")),
+        spark.table("analysis_margin_confidence_intervals").agg(
+            *[
+                F.max(F.when(F.col("cohort") == cohort, F.col(part))).alias(f"{cohort}_{part}")
+                for cohort in ("top", "low")
+                for part in ("mean", "lower", "upper")
+            ]
+        ),
+        spark.table("analysis_margin_welch_test").select(F.col("t").alias("t_statistic"), F.col("p").alias("p_value")),
+    ]
+    return reduce(DataFrame.unionByName, [f.unpivot([], f.columns, "figure", "value") for f in figures])

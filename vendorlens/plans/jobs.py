@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorlens.operators import inference, models, profiling, quality
+from vendorlens.functions.expressions import composed, strip_text
+from vendorlens.operators import inference, models, planning, profiling, quality
 from vendorlens.operators import summary as sm
 from vendorlens.operators.quantiles import approx_quantiles, every_level, exact_quantiles
 from vendorlens.plans import analyses
@@ -88,7 +89,7 @@ def export_profitable_summary(
     """Write P as a CSV folder with a header (replacing it) and return P."""
     from vendorlens.sources.csv_files import write_csv
 
-    profitable = profitable_of(spark, data_dir)
+    profitable = shared_profitable_of(spark, data_dir)
     write_csv(profitable, out_dir or location(store_root(spark), "exports/profitable_summary"))
     return profitable
 
@@ -112,6 +113,21 @@ def top_vendors_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_vendors_by_sales(profitable_of(spark, data_dir))
 
 
+def top_vendors_by_normalized_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``top_vendors_by_sales``, with spellings of a vendor's name that
+    differ in padding or in how accents are encoded taken as one name."""
+    src = read_sources(spark, data_dir)
+    bought = sm.purchase_line_totals(src.purchases)
+    # Names change on summed lines; the summary then sums equal keys again.
+    bought = bought.withColumn("VendorName", strip_text(composed(F.col("VendorName"))))
+    summary = sm.join_summary(
+        sm.purchase_summary_from_totals(bought, src.purchase_prices),
+        sm.sales_summary(src.sales),
+        sm.freight_summary(src.vendor_invoice),
+    )
+    return analyses.top_vendors_by_sales(sm.profitable_rows(sm.clean_summary(summary)))
+
+
 def top_brands_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_brands_by_sales(profitable_of(spark, data_dir))
 
@@ -342,6 +358,29 @@ def vendor_sales_by_brand(spark: SparkSession, data_dir: str, vendor: int | None
     return quality.vendor_sales_by_brand(read_table(spark, data_dir, "retail_sales"), v)
 
 
+# -- stock and planning --------------------------------------------------------
+
+
+def reconcile_store_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.reconcile_store_stock(
+        *[read_table(spark, data_dir, t) for t in ("begin_inventory", "end_inventory", "purchases", "retail_sales")]
+    )
+
+
+def plan_store_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.plan_store_reorders(
+        *[read_table(spark, data_dir, t) for t in ("retail_sales", "end_inventory", "purchases")]
+    )
+
+
+def purchase_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.purchase_price_changes(read_table(spark, data_dir, "purchases"))
+
+
+def forecast_brand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.forecast_brand_demand(read_table(spark, data_dir, "retail_sales"))
+
+
 # -- orders ------------------------------------------------------------------
 
 
