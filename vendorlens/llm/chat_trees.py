@@ -50,27 +50,29 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     there = nodes.select(F.col("conv_id").alias("c"), F.col("message_id").alias("above"))
     up = (F.col("conv_id") == F.col("c")) & (F.col("reply_to") == F.col("above"))
     # ``above`` is the message 2**k replies up, ``score`` the sum below it.
-    reach = scratch.store(
+    # Messages that have reached their root are settled and move no further.
+    moved = scratch.store(
         nodes.join(there, up, "left").select("conv_id", "message_id", "above", F.lit(1).alias("depth"), "score")
     )
-    steps = [reach]
+    steps, settled = [moved], moved.where(F.col("above").isNull())
     longest = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     while 1 << (len(steps) - 1) < longest:
-        further = reach.select(
+        moving = moved.where(F.col("above").isNotNull())
+        further = settled.unionByName(moving).select(
             F.col("conv_id").alias("c"), F.col("message_id").alias("m"), F.col("above").alias("next"),
             F.col("depth").alias("more_depth"), F.col("score").alias("more_score"),
         )
-        doubled = reach.join(further, (F.col("conv_id") == F.col("c")) & (F.col("above") == F.col("m")), "left")
-        reach = scratch.store(
-            doubled.select(
+        moved = scratch.store(
+            moving.join(further, (F.col("conv_id") == F.col("c")) & (F.col("above") == F.col("m"))).select(
                 "conv_id", "message_id", F.col("next").alias("above"),
-                (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
-                (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+                (F.col("depth") + F.col("more_depth")).alias("depth"),
+                (F.col("score") + F.col("more_score")).alias("score"),
             )
         )
-        steps.append(reach)
+        steps.append(moved)
+        settled = settled.unionByName(moved.where(F.col("above").isNull()))
     replied = nodes.select("conv_id", F.col("reply_to").alias("message_id"))
-    leaves = reach.where(F.col("above").isNull()).join(replied, ["conv_id", "message_id"], "left_anti")
+    leaves = settled.join(replied, ["conv_id", "message_id"], "left_anti")
     ranked = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "message_id")
     chosen = leaves.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= branches)
     paths = chosen.select("conv_id", F.col("message_id").alias("leaf"), "message_id")
@@ -80,7 +82,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         paths = scratch.store(paths)
         above = step.where(F.col("above").isNotNull()).select("conv_id", "message_id", "above")
         paths = paths.union(paths.join(above, ["conv_id", "message_id"]).select("conv_id", "leaf", F.col("above")))
-    return paths.join(reach.select("conv_id", "message_id", "depth"), ["conv_id", "message_id"])
+    return paths.join(settled.select("conv_id", "message_id", "depth"), ["conv_id", "message_id"])
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
