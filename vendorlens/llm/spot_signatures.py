@@ -42,7 +42,12 @@ def signatures(text: Column, length: int = 2) -> Column:
     found = F.transform(
         F.array_distinct(chains), lambda c: F.xxhash64(F.regexp_replace(c, rf" (?:{common})(?= )", ""))
     )
-    return F.when(F.size(found) > 0, F.array_sort(F.array_distinct(found))).otherwise(F.array(F.xxhash64(spaced)))
+    # Bound to a lambda variable, since Spark would search the text once for each mention.
+    whole = F.array(F.xxhash64(spaced))
+    chosen = F.transform(
+        F.array(F.array_sort(F.array_distinct(found))), lambda s: F.when(F.size(s) > 0, s).otherwise(whole)
+    )
+    return F.element_at(chosen, 1)
 
 
 def printed(signature_set: Column) -> Column:
