@@ -86,12 +86,11 @@ def test_streaming_totals_survive_a_restart(spark):
     first.withColumn("Freight", F.col("Freight").cast("decimal(15,2)")).write.parquet(f"{landing}/w1")
     table = "freight_" + uuid.uuid4().hex[:8]
     stream = st.read_stream(spark, f"{landing}/*", schema, files_per_batch=1)
-    st.maintain_table(st.streaming_freight_totals(stream), table, f"{base}/tables", f"{base}/ckpt")
+    st.maintain_table(st.streaming_freight_totals(stream), table, f"{base}/tables", f"{base}/ckpt", st.FREIGHT_KEYS)
     second = spark.createDataFrame([(1, 11, 2.25), (2, 21, None)], "VendorNumber bigint, PONumber bigint, Freight double")
     second.withColumn("Freight", F.col("Freight").cast("decimal(15,2)")).write.parquet(f"{landing}/w2")
     stream = st.read_stream(spark, f"{landing}/*", schema, files_per_batch=1)
-    st.maintain_table(st.streaming_freight_totals(stream), table, f"{base}/tables", f"{base}/ckpt")
-    spark.catalog.refreshTable(table)
+    st.maintain_table(st.streaming_freight_totals(stream), table, f"{base}/tables", f"{base}/ckpt", st.FREIGHT_KEYS)
     got = {r.VendorNumber: r.FreightCost for r in spark.table(table).collect()}
     assert float(got[1]) == 3.75 and got[2] is None
     batch = {r.VendorNumber: r.FreightCost for r in sm.freight_summary(spark.read.parquet(f"{landing}/*")).collect()}
@@ -99,6 +98,40 @@ def test_streaming_totals_survive_a_restart(spark):
     assert os.path.isdir(f"{base}/ckpt/offsets")
 
 
+def test_small_batches_store_only_the_groups_they_change(spark, monkeypatch):
+    monkeypatch.setattr(st, "WHOLE_EVERY", 3)
+    landing, base = _folder(), _folder()
+    schema = "VendorNumber bigint, PONumber bigint, Freight decimal(15,2)"
+    table = "freight_" + uuid.uuid4().hex[:8]
+    batches = [[(1, 1), (2, 2), (None, 4)], [(2, 8)], [(None, 16)], [(3, 32)], [(1, 64)]]
+    stored = []
+    for i, rows in enumerate(batches):
+        lines = spark.createDataFrame(rows, "VendorNumber bigint, Freight long")
+        lines.select("VendorNumber", F.lit(1).cast("long").alias("PONumber"), F.col("Freight").cast("decimal(15,2)")).coalesce(
+            1
+        ).write.parquet(f"{landing}/w{i}")
+        totals = st.streaming_freight_totals(st.read_stream(spark, f"{landing}/*", schema))
+        st.maintain_table(totals, table, f"{base}/tables", f"{base}/ckpt", st.FREIGHT_KEYS)
+        stored.append(spark.read.parquet(f"{base}/tables/{table}/batch={i}").count())
+        want = {r.VendorNumber: r.FreightCost for r in sm.freight_summary(spark.read.parquet(f"{landing}/*")).collect()}
+        assert {r.VendorNumber: r.FreightCost for r in spark.table(table).collect()} == want
+    assert stored == [3, 1, 3, 1, 1]
+    # A batch that stopped half-way and runs again leaves rows twice.
+    last = f"{base}/tables/{table}/batch=4"
+    spark.read.parquet(last).write.mode("append").parquet(last)
+    assert {r.VendorNumber: r.FreightCost for r in spark.table(table).collect()} == want
+
+
+def test_landing_files_with_other_columns_stop_the_stream(spark):
+    landing, base = _folder(), _folder()
+    schema = "VendorNumber bigint, PONumber bigint"
+    for i, text in enumerate(["PONumber,VendorNumber\n10,1\n", "VendorNumber,PONumber\n1,ten\n"]):
+        _write(f"{landing}/f.csv", text)
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            st.csv_landing_ingest(spark, landing, "strict", schema, f"{base}/{i}", f"{base}/ckpt{i}")
+        assert not os.path.exists(f"{base}/{i}/strict/_spark_metadata/0")  # nothing was appended
+
+
 def test_profitable_export_reads_back_the_same(spark):
     from tests.conftest import assert_same_rows, sf_dir
     from vendorlens.plans import jobs

@@ -6,11 +6,11 @@ totals live in Spark's state store; the checkpoint folder records which
 files each micro-batch consumed and the state after it, so a restarted job
 resumes exactly where it stopped and never counts a file twice.
 
-After every micro-batch the complete current result replaces the job's
-result table (``foreachBatch``).  A replayed batch rewrites the same
-result, so the table is exact after each batch and after restarts.  The
-state holds one row per output key (vendor and brand, vendor, or vendor
-and day), never the input lines.
+After every micro-batch the groups it changed are stored with their new
+totals (``foreachBatch``), and the job's result is the newest row of each
+group.  A replayed batch stores the same rows again, so the result is exact
+after each batch and after restarts.  The state holds one row per group
+(vendor and brand, vendor, or vendor and day), never the input lines.
 
 No watermark is set: late lines must update their own day or group, so
 state is kept for every key that has been seen.
@@ -49,6 +49,10 @@ DECLARED_SCHEMAS = {
 }
 
 
+SALES_KEYS = ["VendorNo", "Brand"]
+FREIGHT_KEYS = ["VendorNumber"]
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
@@ -68,22 +72,19 @@ def read_stream(
     return reader.load(path)
 
 
-def _run(
-    aggregated: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    until_done: bool,
-):
-    writer = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
+#: Every so many batches all groups are stored, so reading need not go back further.
+WHOLE_EVERY = 20
+
+
+def _newest(path: str, columns: list[str], keys: list[str], last: int) -> str:
+    """SQL for the newest row of each group in the stored batches up to ``last``."""
+    whole = (last + 1) // WHOLE_EVERY * WHOLE_EVERY - 1
+    by = ", ".join(f"`{k}`" for k in keys)
+    values = ", ".join(f"`{c}`" for c in columns if c not in keys)
+    return (
+        f"SELECT {by}, newest.* FROM (SELECT {by}, max_by(struct({values}), batch) AS newest "
+        f"FROM parquet.`{path}` WHERE batch BETWEEN {whole} AND {last} GROUP BY {by})"
     )
-    if until_done:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
 
 
 def maintain_table(
@@ -91,19 +92,49 @@ def maintain_table(
     table: str,
     root: str,
     checkpoint: str,
+    keys: list[str],
     until_done: bool = True,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    after_batch: Callable[[], None] | None = None,
 ):
-    """Run a streaming aggregation and keep ``table`` equal to its
+    """Run a streaming aggregation and keep the view ``table`` equal to its
     complete result after every micro-batch.
 
-    With ``until_done`` the job processes every file present and stops;
-    otherwise it keeps running and the returned query handle controls it.
-    """
+    A batch adds only the groups it changed, in a folder of its own below
+    ``root``; nothing stored before is rewritten.  Every ``WHOLE_EVERY``-th
+    batch adds all groups, and older folders are then no longer read.  The
+    view moves on once a batch is stored, so readers never see half of one.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        write_table(batch, table, root)
+    ``keys`` name a group in the stored rows.  ``finish`` turns changed groups
+    into those rows, for steps that come after the sums.  ``after_batch`` runs
+    when the view is current.  With ``until_done`` the job processes every
+    file present and stops; otherwise it keeps running and the returned query
+    handle controls it.
+    """
+    path = f"{root.rstrip('/')}/{table}"
 
-    return _run(aggregated, write, checkpoint, until_done)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = finish(batch) if finish else batch
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            before = spark.sql(_newest(path, rows.columns, keys, batch_id - 1))
+            same = [F.col(f"before.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys]
+            rows = rows.persist()
+            unchanged = before.alias("before").join(rows.alias("changed"), same, "left_anti")
+            unchanged.select(*rows.columns).unionByName(rows).write.mode("append").parquet(f"{path}/batch={batch_id}")
+            rows.unpersist()
+        else:
+            rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_newest(path, rows.columns, keys, batch_id)}")
+        if after_batch:
+            after_batch()
+
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    if until_done:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
 
 
 def maintain_partitioned_table(
@@ -173,19 +204,10 @@ def streaming_freight_totals(invoice_stream: DataFrame) -> DataFrame:
     return sm.freight_summary(invoice_stream)
 
 
-def streaming_purchase_totals(purchase_stream: DataFrame, purchase_prices: DataFrame) -> DataFrame:
-    """Purchase totals per the seven summary keys against the static price
-    list.  A streaming query allows one aggregation, so lines meet the
-    list before they are summed (the batch job sums them first)."""
-    return (
-        sm.priced_purchases(purchase_stream)
-        .join(sm.price_list_terms(purchase_prices), "Brand", "inner")
-        .groupBy(*sm.PURCHASE_KEYS)
-        .agg(
-            F.sum("Quantity").cast("bigint").alias("TotalPurchaseQuantity"),
-            F.sum("Dollars").cast("decimal(25,2)").alias("TotalPurchaseDollars"),
-        )
-    )
+def streaming_purchase_totals(purchase_stream: DataFrame) -> DataFrame:
+    """Totals of priced purchase lines; ``sm.purchase_summary_from_totals``
+    attaches the price list to those that a batch changed."""
+    return sm.purchase_line_totals(purchase_stream)
 
 
 def streaming_daily_vendor_sales(sales_stream: DataFrame) -> DataFrame:
@@ -221,13 +243,13 @@ def maintain_vendor_summary(
 ):
     """Keep the cleaned vendor summary current from three input streams.
 
-    Each stream maintains its own aggregate table (purchase, sales and
-    freight totals).  After any micro-batch of any stream, the summary is
-    rebuilt from the three aggregate tables -- they hold one row per key,
-    not the lines -- and replaces ``summary_table``.  A sale or invoice
-    that arrives before its purchases waits in its aggregate and joins
-    the summary when they arrive.  Batches of the three streams are
-    applied one at a time.
+    Each stream maintains its own totals (``maintain_table``).  After any
+    micro-batch of any stream, the summary is rebuilt from the three totals
+    -- they hold one row per key, not the lines -- and replaces
+    ``summary_table``.  A sale or invoice
+    that arrives before its purchases waits in its totals and joins
+    the summary when they arrive.  Summaries are
+    written one at a time.
     """
     names = {
         "purchase": f"{summary_table}__purchase_totals",
@@ -238,34 +260,32 @@ def maintain_vendor_summary(
 
     def current(kind: str) -> DataFrame:
         if spark.catalog.tableExists(names[kind]):
-            spark.catalog.refreshTable(names[kind])
             return spark.table(names[kind])
         return spark.createDataFrame([], _EMPTY[kind])
 
-    def on_batch(kind: str):
-        def apply(batch: DataFrame, _batch_id: int) -> None:
-            with lock:
-                write_table(batch, names[kind], root)
-                rebuilt = sm.clean_summary(
-                    sm.join_summary(current("purchase"), current("sales"), current("freight"))
-                )
-                write_table(rebuilt, summary_table, root)
-
-        return apply
+    def rebuild() -> None:
+        with lock:
+            rebuilt = sm.clean_summary(sm.join_summary(current("purchase"), current("sales"), current("freight")))
+            write_table(rebuilt, summary_table, root)
 
     streams = {
-        "purchase": streaming_purchase_totals(purchase_stream, purchase_prices),
+        "purchase": streaming_purchase_totals(purchase_stream),
         "sales": streaming_sales_totals(sales_stream),
         "freight": streaming_freight_totals(invoice_stream),
     }
-    checkpoints = {kind: f"{checkpoint_root.rstrip('/')}/{kind}" for kind in streams}
+    keys = {"purchase": sm.PURCHASE_KEYS, "sales": SALES_KEYS, "freight": FREIGHT_KEYS}
+    finish = {"purchase": lambda totals: sm.purchase_summary_from_totals(totals, purchase_prices)}
+    queries = [
+        maintain_table(
+            totals, names[kind], root, f"{checkpoint_root.rstrip('/')}/{kind}", keys[kind], until_done,
+            finish.get(kind), rebuild,
+        )
+        for kind, totals in streams.items()
+    ]
     if not until_done:
-        return [_run(agg, on_batch(kind), checkpoints[kind], until_done=False) for kind, agg in streams.items()]
-    for kind, agg in streams.items():
-        _run(agg, on_batch(kind), checkpoints[kind], until_done=True)
+        return queries
     if not spark.catalog.tableExists(summary_table):
-        empty = sm.join_summary(current("purchase"), current("sales"), current("freight"))
-        write_table(sm.clean_summary(empty), summary_table, root)
+        rebuild()
     spark.catalog.refreshTable(summary_table)
     return spark.table(summary_table)
 
