@@ -36,6 +36,19 @@ def test_leaks(spark, documents):
             (1, [1]), (2, [1]), (3, [1, 2]), (4, []), (5, []), (6, []), (7, []), (8, []), (9, [2]), (9, [2]), (10, [])]
 
 
+def test_names_that_start_sentences(spark, documents):
+    question = "Tom has 5 apples. Tom buys 3 more apples from a shop. How many apples does Tom have now?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    around = lambda text: f"{filler(random.Random(2), 50)}.\n{text}\n{filler(random.Random(3), 50)}"
+    rows = [
+        (1, around(question.replace("Tom", "Sam"))),
+        (2, around(question.replace("Tom", "Sam").replace("5", "8").replace(". ", ".\n"))),
+        (3, around("Sam has 5 apples. Kim buys 3 more apples from a shop. How many apples does Lee have now?")),
+    ]
+    out = {r.doc_id: (r.leaked_items, r.leak_score) for r in mark_leaks(documents(rows), benchmark).collect()}
+    assert out == {1: ([1], 1.0), 2: ([1], 1.0), 3: ([], 0.0)}
+
+
 def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert mark_leaks(documents([]), nothing).count() == 0

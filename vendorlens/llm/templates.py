@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also with other numbers and names.
 
-Texts become templates: numbers, the units after them and names inside a
-sentence turn into typed placeholders.  Windows of five template tokens are
+Texts become templates: numbers, the units after them and names turn into
+typed placeholders.  A capital at the start of a sentence may belong to a name
+or to any other word, so such words are read both ways.  Windows of five template tokens are
 looked up in a hash table of the benchmark's windows.  Where windows match,
 the values that fill the placeholders are compared: a re-parameterised
 question replaces each value by one other value throughout.
@@ -57,9 +58,10 @@ class Tokens(dict):
         code = self[token] = self.words.get(low, 0) << FLAGS | flags
         return code
 
-    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Raw tokens without sentence marks, their template symbols and their
-        plain symbols, in which names stay words."""
+    def read(self, text: str) -> tuple[list[str], np.ndarray]:
+        """Raw tokens without sentence marks, and three rows of symbols for
+        them: names stay words, those inside a sentence are placeholders, and
+        all capitalised words are."""
         raw = TOKEN.findall(text)
         codes = np.fromiter(map(self.__getitem__, raw), np.int64, len(raw))
         stop = codes & IS_STOP > 0
@@ -71,27 +73,38 @@ class Tokens(dict):
         plain = codes >> FLAGS
         plain[(codes & IS_UNIT > 0) & after_number] = UNIT
         plain[number] = NUMBER
-        template = np.where((codes & IS_CAPITAL > 0) & ~starts & (plain != UNIT), NAME, plain)
+        capital = (codes & IS_CAPITAL > 0) & (plain != UNIT)
+        readings = np.stack([plain, np.where(capital & ~starts, NAME, plain), np.where(capital, NAME, plain)])
         if stop.any():
             keep = ~stop
-            return [t for t, k in zip(raw, keep.tolist()) if k], template[keep], plain[keep]
-        return raw, template, plain
+            return [t for t, k in zip(raw, keep.tolist()) if k], readings[:, keep]
+        return raw, readings
 
 
-def window_hashes(symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(readings: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the windows that hold a plain word and no unknown
-    one."""
-    n = len(symbols) - size + 1
+    one, in each reading that differs from the one before."""
+    n = readings.shape[1] - size + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    known = np.concatenate([[0], np.cumsum(symbols > 0)])
-    words = np.concatenate([[0], np.cumsum(symbols >= FIRST_WORD)])
-    at = np.flatnonzero((known[size:] - known[:-size] == size) & (words[size:] > words[:-size]))
-    hashes = np.zeros(len(at), np.uint64)
-    for i in range(size):
-        hashes = (hashes ^ symbols[at + i].astype(np.uint64)) * FACTOR
-        hashes ^= hashes >> np.uint64(29)
-    return at, hashes
+
+    def count(flags: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(flags)])
+        return sums[size:] - sums[:-size]
+
+    starts, found = [], []
+    for i, symbols in enumerate(readings):
+        wanted = (count(symbols > 0) == size) & (count(symbols >= FIRST_WORD) > 0)
+        if i:
+            wanted &= count(symbols != readings[i - 1]) > 0
+        at = np.flatnonzero(wanted)
+        hashes = np.zeros(len(at), np.uint64)
+        for j in range(size):
+            hashes = (hashes ^ symbols[at + j].astype(np.uint64)) * FACTOR
+            hashes ^= hashes >> np.uint64(29)
+        starts.append(at)
+        found.append(hashes)
+    return np.concatenate(starts), np.concatenate(found)
 
 
 class BenchmarkIndex:
@@ -108,30 +121,29 @@ class BenchmarkIndex:
         self.raw, self.slots, self.kinds, self.total = [], [], [], []
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, text) in enumerate(items):
-            raw, template, plain = tokens.read(text or "")
+            raw, readings = tokens.read(text or "")
+            template = readings[-1]
             self.raw.append(raw)
             self.slots.append((template < FIRST_WORD).tolist())
             self.kinds.append(set(template[template < FIRST_WORD].tolist()))
             found = set()
-            for symbols in (template, plain):
-                for at, h in zip(*(x.tolist() for x in window_hashes(symbols, window))):
-                    if (k, at) not in self.places[h]:
-                        self.places[h].append((k, at))
-                    found.add(at)
+            for at, h in zip(*(x.tolist() for x in window_hashes(readings, window))):
+                if (k, at) not in self.places[h]:
+                    self.places[h].append((k, at))
+                found.add(at)
             self.total.append(len(found))
         self.hashes = np.array(sorted(self.places), dtype=np.uint64)
 
     def leaks(self, tokens: Tokens, text: str | None, threshold: float) -> tuple[list[int | None], float]:
         """Items of which at least ``threshold`` of the windows stand in the
         text with consistent values, and the largest share."""
-        raw, template, plain = tokens.read(text or "")
+        raw, readings = tokens.read(text or "")
         met: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        for symbols in (template, plain):
-            at, hashes = window_hashes(symbols, self.window)
-            near = np.searchsorted(self.hashes, hashes).clip(max=max(0, len(self.hashes) - 1))
-            for i in np.flatnonzero(self.hashes[near] == hashes).tolist() if len(self.hashes) else ():
-                for k, q in self.places[int(hashes[i])]:
-                    met[k].add((q, int(at[i])))
+        at, hashes = window_hashes(readings, self.window)
+        near = np.searchsorted(self.hashes, hashes).clip(max=max(0, len(self.hashes) - 1))
+        for i in np.flatnonzero(self.hashes[near] == hashes).tolist() if len(self.hashes) else ():
+            for k, q in self.places[int(hashes[i])]:
+                met[k].add((q, int(at[i])))
         found, most = [], 0.0
         for k, pairs in met.items():
             if len({q for q, _ in pairs}) >= threshold * self.total[k]:
