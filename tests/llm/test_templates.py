@@ -49,6 +49,31 @@ def test_names_that_start_sentences(spark, documents):
     assert out == {1: ([1], 1.0), 2: ([1], 1.0), 3: ([], 0.0)}
 
 
+def test_several_variants_in_one_text(spark, documents):
+    question = (
+        "Yesterday Tom had 5 apples and 6 pears in a basket. On the way home Tom bought 3 more apples from a small shop, "
+        "gave 6 pears to a friend and ate 2 apples. How many apples does Tom have now?"
+    )
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+
+    def variant(name, *numbers):
+        text = question.replace("Tom", name)
+        return text.translate(str.maketrans("5632", "".join(numbers)))
+
+    first, second = variant("Sam", *"4987"), variant("Kim", *"9478")
+    common = " ".join(f"Lee had {n} apples and {n} pears in a basket." for n in range(100, 160))
+    cut = first.index("On the way")
+    rows = [
+        (1, f"{first}\n{second}"),
+        (2, f"{common} {first} {common}"),
+        (3, f"{second} {first[:cut]} {filler(random.Random(4), 90)} {first[cut:]}"),
+        (4, f"{first[:cut]} {filler(random.Random(4), 90)} {second[cut:]}"),
+        (5, "\n".join(variant(f"Kim{'abcdefghij'[i % 10] * (i // 10 + 1)}", *"9478") for i in range(300))),
+    ]
+    out = {r.doc_id: r.leaked_items for r in mark_leaks(documents(rows), benchmark).collect()}
+    assert out == {1: [1], 2: [1], 3: [1], 4: [], 5: [1]}
+
+
 def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert mark_leaks(documents([]), nothing).count() == 0

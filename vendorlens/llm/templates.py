@@ -36,6 +36,8 @@ NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
 IS_STOP, IS_NUMBER, IS_UNIT, IS_CAPITAL, FLAGS = 1, 2, 4, 8, 4
 KEPT_TOKENS = 500_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Values that fill the placeholders of an item's windows, by window start: (in the item, in the text).
+Run = dict[int, list[tuple[str, str]]]
 
 
 class Tokens(dict):
@@ -147,27 +149,55 @@ class BenchmarkIndex:
         found, most = [], 0.0
         for k, pairs in met.items():
             if len({q for q, _ in pairs}) >= threshold * self.total[k]:
-                share = self._consistent(k, pairs, raw) / self.total[k]
+                share = self._consistent(k, pairs, raw, threshold) / self.total[k]
                 if share >= threshold:
                     found.append(self.ids[k])
                     most = max(most, share)
         return sorted(found, key=lambda i: (i is None, i)), most
 
-    def _consistent(self, k: int, pairs: set[tuple[int, int]], raw: list[str]) -> int:
-        """Windows of item ``k`` whose values follow one replacement for each."""
+    def _consistent(self, k: int, pairs: set[tuple[int, int]], raw: list[str], threshold: float) -> int:
+        """Most windows of item ``k`` whose values follow one replacement for each.
+
+        Windows at one distance from their places in the item are a run.  Each
+        run long enough to be the longest of a leak chooses values of its own;
+        the other runs may then add windows that agree with them, so that a
+        question with something put in between is still whole.
+        """
         ours, slots = self.raw[k], self.slots[k]
-        filled = {
-            (q, p): [(ours[q + i].lower(), raw[p + i].lower()) for i in range(self.window) if slots[q + i]]
-            for q, p in pairs
-        }
-        votes: dict[str, Counter] = defaultdict(Counter)
-        for values in filled.values():
+        runs: dict[int, Run] = defaultdict(dict)
+        places: dict[int, list[int]] = defaultdict(list)
+        for q, p in pairs:
+            runs[p - q][q] = [(ours[q + i].lower(), raw[p + i].lower()) for i in range(self.window) if slots[q + i]]
+            places[q].append(p - q)
+        breaks = int((1 - threshold) * self.total[k] / max(1, self.window - 1))
+        least = threshold * self.total[k] / (breaks + 1)
+        most = 0
+        for i, shift in enumerate(sorted(runs, key=lambda d: (-len(runs[d]), d))):
+            if most == len(places) or i and len(runs[shift]) < least:
+                break
+            chosen, met = _agreeing(runs[shift], {})
+            rest: dict[int, Run] = defaultdict(dict)
+            for q in places.keys() - met:
+                for d in places[q]:
+                    if all(chosen.get(m, t) == t for m, t in runs[d][q]):
+                        rest[d][q] = runs[d][q]
+            for d in sorted(rest, key=lambda d: (-len(rest[d]), abs(d - shift), d)):
+                chosen, more = _agreeing({q: values for q, values in rest[d].items() if q not in met}, chosen)
+                met |= more
+            most = max(most, len(met))
+        return most
+
+
+def _agreeing(run: Run, chosen: dict[str, str]) -> tuple[dict[str, str], set[int]]:
+    """``chosen`` with the most frequent value for each further slot value of
+    the run, and the windows that agree with all of them."""
+    votes: dict[str, Counter] = defaultdict(Counter)
+    for values in run.values():
+        if all(chosen.get(m, t) == t for m, t in values):
             for mine, theirs in values:
                 votes[mine][theirs] += 1
-        chosen = {
-            mine: mine if mine in count else min(count, key=lambda v, c=count: (-c[v], v)) for mine, count in votes.items()
-        }
-        return len({q for (q, _), values in filled.items() if all(chosen[m] == t for m, t in values)})
+    chosen = {m: min(count, key=lambda v: (-count[v], v != m, v)) for m, count in votes.items()} | chosen
+    return chosen, {q for q, values in run.items() if all(chosen.get(m) == t for m, t in values)}
 
 
 class Stretches:
