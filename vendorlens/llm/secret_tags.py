@@ -1,24 +1,28 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random
-field that tags the tokens around secret-shaped strings.
+field that tags all tokens.
 
 Tokens are tagged as the begin of a secret, inside one, or outside.  The field
 sees a token's shape, its neighbouring words and features of the whole file.
 It is fitted on a bounded sample of places that the fixed patterns label, and
-then finds secrets that no pattern describes.
+then finds secrets that no pattern describes, whatever their length and
+characters.  A secret holds no white space.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorlens.llm.tasks import add_columns
+from vendorlens.llm.tasks import Scratch, add_columns
 
 #: Fixed patterns by kind, in the order in which they are listed, with the
 #: group whose length counts and its least length.
@@ -40,15 +44,22 @@ FIELD = "field"
 DIGIT = re.compile(r"[0-9]")
 BODY = re.compile(r"[A-Za-z0-9+/_.=-]*")
 BODY_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-#: Shortest string that can hold a secret, and the characters of context on each side.
-SHORTEST, CONTEXT = 12, 40
+#: A token with the white space before it, so that the tokens of a text without
+#: white space at its end add up to the text.
+TOKEN = re.compile(r"\s*(?:[A-Za-z0-9]+|[^\sA-Za-z0-9])")
+#: What follows such a mark may look like a secret.
+MARK = re.compile(r"[:=]")
+#: Least length of the strings that are looked for as examples, length from which
+#: a token counts as any long one in its neighbours' features, characters of
+#: context before an example, and most tokens in one.
+SHORTEST, LONG, CONTEXT, CHAIN = 12, 12, 40, 40
+KEPT_TOKENS = 500_000
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 
 
-def fixed_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the fixed patterns' matches, leftmost and without
-    overlap within a kind."""
+def _matches(text: str) -> list[tuple[int, int, int, int, str]]:
+    """(start, rank, end, start of the secret itself, kind) of the fixed patterns'
+    matches, leftmost and without overlap within a kind."""
     low = text.lower()
     found = []
     for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
@@ -56,12 +67,17 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
             continue
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
-                found.append((m.start(), rank, m.end(), kind))
-    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+                found.append((m.start(), rank, m.end(), m.start(group), kind))
+    return sorted(found)
+
+
+def fixed_spans(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of the fixed patterns' matches."""
+    return [(start, end, kind) for start, _, end, _, kind in _matches(text)]
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Strings of at least ``SHORTEST`` characters that hold a digit."""
+    """Strings of at least ``SHORTEST`` characters that hold a digit, as examples."""
     found, upto = [], 0
     for m in DIGIT.finditer(text):
         if m.start() < upto:
@@ -92,19 +108,31 @@ def _file_features(text: str) -> list[str]:
     return [f"code {marks * 50 > len(text)}", f"keywords {any(k in text.lower() for k in KEYWORDS)}"]
 
 
-def chain(text: str, span: tuple[int, int], of_file: list[str]) -> tuple[list[tuple[int, int]], list[list[str]], list[bool]]:
-    """Tokens around a candidate, their features, and which may be a secret."""
-    start, end = span
-    low = max(0, start - CONTEXT)
-    places = [(low + m.start(), low + m.end()) for m in TOKEN.finditer(text[low : end + CONTEXT // 4])]
-    words = [text[a:b].lower() if b - a < SHORTEST else "#" for a, b in places]
-    features = []
-    for i, (a, b) in enumerate(places):
-        before = words[max(0, i - 4) : i]
-        features.append(
-            _shape(text[a:b]) + of_file + [f"before {w}" for w in before] + [f"next {w}" for w in words[i + 1 : i + 2]]
-        )
-    return places, features, [start <= a and b <= end for a, b in places]
+def _own_features(token: str) -> list[str]:
+    word = token.lstrip()
+    spaced = len(word) < len(token)
+    shape = _shape(word)
+    return [*shape, f"spaced {spaced} {shape[0]}"]
+
+
+def _before_features(token: str) -> list[str]:
+    """What a token tells about each of the four after it."""
+    word = token.lstrip().lower()
+    return [f"before {word if len(word) < LONG else '#'}", f"before start {word[:4]}"]
+
+
+def _next_features(token: str) -> list[str]:
+    """What a token tells about the one before it."""
+    word = token.lstrip().lower()
+    return [f"next {' ' * token[0].isspace()}{word if len(word) < LONG else '#'}"]
+
+
+def chain_features(tokens: list[str], of_file: list[str]) -> list[list[str]]:
+    before = [_before_features(t) for t in tokens]
+    return [
+        _own_features(t) + of_file + sum(before[max(0, i - 4) : i], []) + sum(map(_next_features, tokens[i + 1 : i + 2]), [])
+        for i, t in enumerate(tokens)
+    ]
 
 
 class Field:
@@ -113,38 +141,93 @@ class Field:
     def __init__(self, index: dict[str, int], weights: np.ndarray, moves: np.ndarray):
         self.index, self.weights, self.moves = index, weights, moves
 
-    def scores(self, features: list[list[str]], open_: list[bool]) -> np.ndarray:
-        """Emission scores; a token outside the candidate can only be outside."""
-        out = np.zeros((len(features), 3))
-        for i, names in enumerate(features):
-            rows = [r for n in names if (r := self.index.get(n)) is not None]
-            out[i] = self.weights[rows].sum(axis=0)
-        out[~np.array(open_, dtype=bool), :OUTSIDE] = -np.inf
-        return out
-
-    def decode(self, scores: np.ndarray) -> list[int]:
-        """The best tag sequence, by the Viterbi algorithm."""
-        best = scores[0] + [0, -np.inf, 0]
-        back = []
-        for row in scores[1:]:
+    def decode(self, gains: np.ndarray) -> list[int]:
+        """The best tags for tokens between two outside ones, by the Viterbi algorithm."""
+        best, back = np.array([-np.inf, -np.inf, 0.0]), []
+        for row in gains:
             ways = best[:, None] + self.moves
             back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        tags = [int(best.argmax())]
-        for step in reversed(back):
+            best = ways.max(axis=0) + [*row, 0.0]
+        tags = [int((best + self.moves[:, OUTSIDE]).argmax())]
+        for step in reversed(back[1:]):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
+
+class Tagger(dict):
+    """Applies a field to texts; holds a number for each token met, which is its
+    row in a table of what the token adds to its own tags and its neighbours'."""
+
+    def __init__(self, field: Field):
+        super().__init__()
+        self.field, self.new, self.table = field, [], np.zeros((0, 6))
+        worth = (field.weights[:, :OUTSIDE] - field.weights[:, OUTSIDE:]).tolist()
+        self.worth = {name: worth[row] for name, row in field.index.items()}
+        over = field.moves - field.moves[OUTSIDE, OUTSIDE]
+        self.enter, self.leave = over[:, :OUTSIDE].max(axis=0), over[:OUTSIDE, OUTSIDE].max()
+
+    def gain(self, names: list[str]) -> list[float]:
+        """What features add to the begin and inside tags over the outside tag."""
+        begin = inside = 0.0
+        for name in names:
+            if name in self.worth:
+                more = self.worth[name]
+                begin += more[0]
+                inside += more[1]
+        return [begin, inside]
+
+    def __missing__(self, token: str) -> int:
+        gain = self.gain
+        row = gain(_own_features(token)) + gain(_before_features(token)) + gain(_next_features(token))
+        if token[0].isspace():
+            row[INSIDE] = -np.inf
+        self.new.append(row)
+        code = self[token] = len(self)
+        return code
+
+    def gains(self, tokens: list[str], of_file: list[str]) -> np.ndarray:
+        if len(self) > KEPT_TOKENS:
+            self.clear()
+            self.table = np.zeros((0, 6))
+        codes = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        if self.new:
+            # Rows beyond the tokens met are room for later ones.
+            if len(self) > len(self.table):
+                self.table = np.concatenate([self.table, np.zeros((len(self), 6))])
+            self.table[len(self) - len(self.new) : len(self)] = self.new
+            self.new = []
+        rows = self.table[codes]
+        gains = rows[:, :2] + self.gain(of_file)
+        for back in range(1, 5):
+            gains[back:] += rows[:-back, 2:4]
+        gains[:-1] += rows[1:, 4:]
+        return gains
+
     def spans(self, text: str) -> list[tuple[int, int]]:
-        found, of_file = [], None
-        for span in candidates(text):
-            of_file = of_file or _file_features(text)
-            places, features, open_ = chain(text, span, of_file)
-            for (a, b), tag in zip(places, self.decode(self.scores(features, open_))):
+        """Secrets under the best tags of all tokens.
+
+        Tokens between outside ones are only tagged otherwise if that gains
+        something in sum.  An upper bound of the sum, for the best stretch
+        around each token, leaves few tokens to decode.
+        """
+        tokens = TOKEN.findall(text.rstrip())
+        if not tokens or not self.field.index:
+            return []
+        gains = self.gains(tokens, _file_features(text))
+        most = (gains + self.enter).max(axis=1)
+        sums = np.concatenate([[0.0], np.cumsum(most)])
+        upto = sums[1:] - np.minimum.accumulate(sums[:-1])
+        onward = np.maximum.accumulate(sums[:0:-1])[::-1] - sums[:-1]
+        may = np.flatnonzero(upto + onward - most + self.leave >= -1e-6)
+        if not len(may):
+            return []
+        ends, found = list(accumulate(map(len, tokens))), []
+        for part in np.split(may, np.flatnonzero(np.diff(may) > 1) + 1):
+            for i, tag in zip(part.tolist(), self.field.decode(gains[part])):
                 if tag == BEGIN:
-                    found.append((a, b))
+                    found.append((ends[i] - len(tokens[i].lstrip()), ends[i]))
                 elif tag == INSIDE:
-                    found[-1] = (found[-1][0], b)
+                    found[-1] = (found[-1][0], ends[i])
         return found
 
 
@@ -156,7 +239,8 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def fit(chains: list[tuple[list[list[str]], list[bool], list[int]]], rounds: int = 60, rate: float = 0.3, decay: float = 0.02) -> Field:
-    """Maximise the tags' conditional likelihood by AdaGrad steps over all chains."""
+    """Maximise the tags' conditional likelihood by AdaGrad steps over all chains,
+    each given as its tokens' features, whether white space precedes them, and tags."""
     index: dict[str, int] = {}
     for features, _, _ in chains:
         for names in features:
@@ -172,18 +256,19 @@ def fit(chains: list[tuple[list[list[str]], list[bool], list[int]]], rounds: int
     n, longest = len(chains), max(len(c[0]) for c in chains)
     most = max(len(names) for c in chains for names in c[0])
     rows = np.full((n, longest, most), len(index))
-    open_ = np.zeros((n, longest), dtype=bool)
+    shut = np.ones((n, longest, 3), dtype=bool)
+    shut[:, :, OUTSIDE] = False
     tags = np.full((n, longest), OUTSIDE)
-    for i, (features, may, gold) in enumerate(chains):
+    for i, (features, spaced, gold) in enumerate(chains):
         for t, names in enumerate(features):
             rows[i, t, : len(names)] = [index[x] for x in names]
-        open_[i, : len(may)], tags[i, : len(gold)] = may, gold
+        shut[i, : len(gold), BEGIN], shut[i, : len(gold), INSIDE], tags[i, : len(gold)] = False, spaced, gold
     gold = np.eye(3)[tags]
     gold_moves = np.einsum("nti,ntj->ij", gold[:, :-1], gold[:, 1:])
     sums = [np.full_like(field.weights, 1e-6), np.full((3, 3), 1e-6)]
     for _ in range(rounds):
         scores = field.weights[rows].sum(axis=2)
-        scores[~open_, :OUTSIDE] = -np.inf
+        scores[shut] = -np.inf
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0] + [0, -np.inf, 0]
         for t in range(1, longest):
@@ -207,42 +292,66 @@ def fit(chains: list[tuple[list[list[str]], list[bool], list[int]]], rounds: int
 
 
 def _examples(text: str | None) -> list[dict]:
-    """The candidates in a text, each cut out with its surroundings, and the
-    features of the whole text."""
-    text = text or ""
-    found = candidates(text)
-    of_file = _file_features(text) if found else []
-    return [{"example": text[max(0, a - 2 * CONTEXT) : b + 2 * CONTEXT], "of_file": of_file} for a, b in found]
+    """Pieces of a text with the tags that the fixed patterns give them: around
+    their matches (kind 0), around other strings that may look like secrets
+    (kind 1), and one from anywhere (kind 2)."""
+    text = (text or "").rstrip()
+    if not text:
+        return []
+    held: list[tuple[int, int]] = []
+    for start, end in sorted((start, end) for _, _, end, start, _ in _matches(text)):
+        if held and start < held[-1][1]:
+            start, end = held[-1][0], max(end, held.pop()[1])
+        held.append((start, end))
+
+    def owner(start: int, end: int) -> tuple[int, int] | None:
+        i = bisect_right(held, start, key=lambda h: h[0]) - 1
+        return held[i] if i >= 0 and end <= held[i][1] else None
+
+    draw = zlib.crc32(text[:1000].encode("utf-8", "replace"))
+    marks = [m.end() for m in MARK.finditer(text)]
+    likely = [a for a, _ in candidates(text)] + ([marks[draw % len(marks)]] if marks else [])
+    places = [(a, 0) for a, _ in held] + [(a, 1) for a in likely if not owner(a, a + 1)] + [(draw % len(text), 2)]
+    of_file, made = _file_features(text), []
+    for place, kind in places:
+        at = max(0, place - CONTEXT)
+        tokens, tags, last = [], [], None
+        for m in TOKEN.finditer(text, at):
+            if len(tokens) == CHAIN:
+                break
+            a = m.end() - len(m.group().lstrip())
+            of = owner(a, m.end())
+            tokens.append(m.group())
+            tags.append(OUTSIDE if of is None else INSIDE if of == last else BEGIN)
+            last = of
+        made.append({"kind": kind, "tokens": tokens, "tags": tags, "of_file": of_file})
+    return made
 
 
 def train(docs: DataFrame, max_examples: int = 2000) -> Field:
-    """Fit a field on up to ``max_examples`` candidate strings of ``docs``, drawn
-    by hash, half of them inside matches of the fixed patterns as far as there
-    are so many.  Without candidates the field finds nothing."""
+    """Fit a field on up to ``max_examples`` pieces of ``docs``, drawn by hash:
+    half of them around matches of the fixed patterns, a quarter around other
+    strings that may look like secrets, and a quarter from anywhere, as far as
+    there are so many.  Without any match the field finds nothing."""
 
     def compute(text: pa.Array) -> list[pa.Array]:
-        kind = pa.struct([("example", pa.string()), ("of_file", pa.list_(pa.string()))])
+        kind = pa.struct([
+            ("kind", pa.int32()), ("tokens", pa.list_(pa.string())), ("tags", pa.list_(pa.int32())), ("of_file", pa.list_(pa.string()))
+        ])
         return [pa.array([_examples(t) for t in text.to_pylist()], pa.list_(kind))]
 
-    examples = {"examples": "array<struct<example:string,of_file:array<string>>>"}
+    examples = {"examples": "array<struct<kind:int,tokens:array<string>,tags:array<int>,of_file:array<string>>>"}
     found = add_columns(docs.select("text"), ["text"], examples, compute)
-    found = found.select(F.inline("examples")).distinct()
-    labelled = F.col("example").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    order = F.xxhash64("example")
+    found = Scratch(docs.sparkSession).store(found.select(F.inline("examples")).distinct())
+    order = F.xxhash64("tokens", "tags", "of_file")
     half = max_examples // 2
-    rows = [r for part in (labelled, ~labelled) for r in found.where(part).orderBy(order).limit(half).collect()]
-    chains = []
-    for text, of_file in rows:
-        held = [(start, end) for start, end, _ in fixed_spans(text)]
-        for span in candidates(text):
-            places, features, open_ = chain(text, span, of_file)
-            tags, last = [], None
-            for (a, b), may in zip(places, open_):
-                owner = next((h for h in held if may and h[0] <= a and b <= h[1]), None)
-                tags.append(OUTSIDE if owner is None else INSIDE if owner == last else BEGIN)
-                last = owner
-            chains.append((features[:40], open_[:40], tags[:40]))
-    return fit(chains)
+    rows = [
+        r for kind, most in enumerate((half, half // 2, half // 2))
+        for r in found.where(F.col("kind") == kind).orderBy(order).limit(most).collect()
+    ]
+    if not any(r["kind"] == 0 for r in rows):
+        return fit([])
+    return fit([(chain_features(r["tokens"], r["of_file"]), [t[0].isspace() for t in r["tokens"]], r["tags"]) for r in rows])
 
 
 def scan_secrets(docs: DataFrame, field: Field) -> DataFrame:
@@ -255,17 +364,21 @@ def scan_secrets(docs: DataFrame, field: Field) -> DataFrame:
     """
     kinds = [*PATTERNS, FIELD]
 
-    def secrets(text: str | None) -> list[dict]:
+    def secrets(tagger: Tagger, text: str | None) -> list[dict]:
         fixed = fixed_spans(text or "")
         more = [
-            (a, b, FIELD) for a, b in field.spans(text or "") if not any(s <= a and b <= e for s, e, _ in fixed)
+            (a, b, FIELD) for a, b in tagger.spans(text or "") if not any(s <= a and b <= e for s, e, _ in fixed)
         ]
         found = sorted(fixed + more, key=lambda x: (x[0], kinds.index(x[2])))
         return [{"start": s, "end": e, "kind": k} for s, e, k in found]
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
+    made: list[Tagger] = []
+
     def compute(text: pa.Array) -> list[pa.Array]:
-        return [pa.array([secrets(t) for t in text.to_pylist()], pa.list_(span))]
+        if not made:  # once a task
+            made.append(Tagger(field))
+        return [pa.array([secrets(made[0], t) for t in text.to_pylist()], pa.list_(span))]
 
     return add_columns(docs, ["text"], {"secrets": "array<struct<start:bigint,end:bigint,kind:string>>"}, compute)
