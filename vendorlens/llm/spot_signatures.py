@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendorlens.llm.components import components
 from vendorlens.llm.tasks import Scratch
 
 #: Frequent words of English, German, French and Spanish that start a signature.
@@ -70,7 +71,14 @@ def similar_sets(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     one of the rarest signatures of both, and its lengths allow the threshold.
     """
     scratch = Scratch(prints.sparkSession)
-    sets = scratch.store(prints.groupBy("signatures").agg(F.min("doc_id").alias("doc_id")))
+    return _similar(scratch.store(_distinct_sets(prints)), threshold, scratch)
+
+
+def _distinct_sets(prints: DataFrame) -> DataFrame:
+    return prints.groupBy("signatures").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+
+
+def _similar(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     each = sets.select("doc_id", F.explode("signatures").alias("s"))
     ranked = (
         each.join(each.groupBy("s").count(), "s")
@@ -82,19 +90,47 @@ def similar_sets(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     part = F.floor(F.log(size) / -math.log(threshold)).cast("int")
     prefix = F.slice("ranked", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
     keyed = scratch.store(ranked.select("doc_id", "ranked", part.alias("part"), prefix.alias("prefix")))
-    left = keyed.select(
-        F.col("doc_id").alias("x"), F.col("ranked").alias("xs"), F.col("part"), F.explode("prefix").alias("s")
-    )
-    right = keyed.select(
-        F.col("doc_id").alias("y"), F.col("ranked").alias("ys"), F.col("part").alias("own"),
+    small = keyed.select("doc_id", F.size("ranked").alias("n"), "part", "prefix")
+    left = small.select(F.col("doc_id").alias("x"), F.col("n").alias("nx"), "part", F.explode("prefix").alias("s"))
+    right = small.select(
+        F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("part").alias("own"),
         F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part"), "prefix",
     ).withColumn("s", F.explode("prefix")).drop("prefix")
-    lengths = F.least(F.size("xs"), F.size("ys")) >= threshold * F.greatest(F.size("xs"), F.size("ys"))
+    lengths = F.least("nx", "ny") >= threshold * F.greatest("nx", "ny")
     once = (F.col("own") < F.col("part")) | (F.col("x") < F.col("y"))
+    # Whole sets only meet the pairs that are left, since each would be repeated for every signature.
+    pairs = left.join(right, ["part", "s"]).where(once & lengths).select("x", "y").distinct()
     alike = likeness(F.col("xs"), F.col("ys"))
     return (
-        left.join(right, ["part", "s"])
-        .where(once & lengths & (alike >= threshold))
+        pairs.join(keyed.select(F.col("doc_id").alias("x"), F.col("ranked").alias("xs")), "x")
+        .join(keyed.select(F.col("doc_id").alias("y"), F.col("ranked").alias("ys")), "y")
+        .where(alike >= threshold)
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), alike.alias("likeness"))
-        .distinct()
+    )
+
+
+def similar_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(signatures, class_id, n_links) for each set that several documents have
+    or that is at least ``threshold`` like another one.
+
+    Documents are linked if their sets are that alike or equal; linked ones are
+    in one class, named by its smallest ``doc_id``.  ``n_links`` counts the other
+    documents to which each document with the set is linked.
+    """
+    scratch = Scratch(prints.sparkSession)
+    sets = scratch.store(_distinct_sets(prints))
+    pairs = scratch.store(_similar(sets, threshold, scratch).select("a", "b"))
+    copies = sets.select(F.col("doc_id").alias("b"), "copies")
+    linked = pairs.union(pairs.select("b", "a")).join(copies, "b").groupBy("a").agg(F.sum("copies").alias("linked"))
+    roots = components(pairs, scratch)
+    named = roots.join(roots.groupBy("root").agg(F.min("node").alias("class_id")), "root")
+    more = linked.join(named, F.col("a") == F.col("node")).select(F.col("a").alias("doc_id"), "linked", "class_id")
+    return (
+        sets.join(more, "doc_id", "left")
+        .where((F.col("copies") > 1) | F.col("linked").isNotNull())
+        .select(
+            "signatures",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
+        )
     )
