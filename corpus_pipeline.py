@@ -16,9 +16,11 @@ from vendorlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told; only those without any letter go,
+    also if no document has a language to learn from."""
     model = language.train(docs.select("doc_id", "text", "lang"))
-    known = language.identify_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    told = (F.col("lang_pred") != language.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    known = language.identify_language(docs, model).where(told)
     return known.select(*docs.columns)
 
 

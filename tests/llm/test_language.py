@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vendorlens.llm.language import identify_language, train
 
 # Invented languages: each builds its words from its own syllables.
@@ -39,3 +40,8 @@ def test_nothing_to_learn_from(documents):
     model = train(documents([]))
     assert [r.lang_pred for r in identify_language(documents([(1, "some words")]), model).collect()] == ["und"]
     assert identify_language(documents([]), model).count() == 0
+
+
+def test_documents_stay_without_languages_to_learn_from(spark, documents):
+    docs = documents([(1, "a text"), (2, None), (3, "12 !"), (4, "ñ")])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
