@@ -11,6 +11,7 @@ from vendorlens.llm import (
     language,
     licenses,
     line_runs,
+    merkle,
     mixing,
     repeats,
     secret_tags,
@@ -121,3 +122,13 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.col("chars").cast("long").alias("formatted_chars"),
     )
+
+
+def verify_manifest(leaves: DataFrame) -> DataFrame:
+    """Each row's proof in the manifest, by language, and whether the leaf seen
+    now (``seen_leaf``, null if it is the same) still leads to the root."""
+    proven = merkle.add_proofs(leaves, "lang", "doc_id")
+    to_root = merkle.folded(F.coalesce("seen_leaf", "leaf"), F.col("proof"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), to_root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
