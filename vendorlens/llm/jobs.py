@@ -13,6 +13,7 @@ from vendorlens.llm import (
     line_runs,
     merkle,
     mixing,
+    pivot_lists,
     repeats,
     secret_tags,
     simhash,
@@ -132,3 +133,9 @@ def verify_manifest(leaves: DataFrame) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), to_root.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def group_near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links to near duplicates of its label, and its group."""
+    found = pivot_lists.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", "kept")
