@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import composed, strip_text
-from vendorlens.operators import inference, models, planning, profiling, quality
+from vendorlens.operators import baskets, costing, dashboard, inference, models, planning, profiling, quality, shifts
 from vendorlens.operators import summary as sm
 from vendorlens.operators.quantiles import approx_quantiles, every_level, exact_quantiles
 from vendorlens.plans import analyses
@@ -381,6 +381,32 @@ def forecast_brand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.forecast_brand_demand(read_table(spark, data_dir, "retail_sales"))
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.demand_level_shifts(read_table(spark, data_dir, "retail_sales"))
+
+
+# -- margins, totals and baskets ----------------------------------------------
+
+
+def margin_at_price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costing.margin_at_price_in_force(
+        read_table(spark, data_dir, "retail_sales"), read_table(spark, data_dir, "purchases")
+    )
+
+
+def fifo_gross_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("begin_inventory", "purchase_prices", "purchases", "retail_sales")
+    return costing.fifo_gross_profit(*[read_table(spark, data_dir, t) for t in tables])
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_totals(read_table(spark, data_dir, "retail_sales"), read_table(spark, data_dir, "purchases"))
+
+
+def brands_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.brands_ordered_together(read_table(spark, data_dir, "purchases"))
+
+
 # -- orders ------------------------------------------------------------------
 
 

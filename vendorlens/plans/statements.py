@@ -626,6 +626,71 @@ a AS (SELECT COALESCE(i.InventoryId, s.InventoryId) AS InventoryId,
 SELECT *, {_div('units_sold', '(begin_on_hand + end_on_hand) / 2')} AS stock_turnover FROM a
 """
 
+MARGIN_AT_PRICE_IN_FORCE_SQL = """
+WITH prices AS (SELECT VendorNumber, Brand, PODate, MAX(PurchasePrice) AS price
+                FROM purchases WHERE PurchasePrice > 0 GROUP BY ALL)
+SELECT s.Store, s.Brand, s.VendorNo, s.SalesDate, s.SalesQuantity, s.SalesDollars, p.PODate AS price_date, p.price AS unit_cost,
+       CAST(s.SalesDollars - s.SalesQuantity * p.price AS DECIMAL(38,2)) AS margin_dollars
+FROM retail_sales s ASOF LEFT JOIN prices p
+  ON s.VendorNo = p.VendorNumber AND s.Brand = p.Brand AND s.SalesDate >= p.PODate
+"""
+
+# One row for every single unit, matched by its place in the row.
+FIFO_GROSS_PROFIT_SQL = """
+WITH listed AS (SELECT Brand, CAST(MAX(PurchasePrice) AS DOUBLE) AS cost FROM purchase_prices GROUP BY Brand),
+stock AS (SELECT b.Brand, NULL::DATE AS day, l.cost, b.onHand AS n FROM begin_inventory b LEFT JOIN listed l USING (Brand) WHERE b.onHand > 0
+          UNION ALL
+          SELECT Brand, ReceivingDate, CAST(Dollars AS DOUBLE) / Quantity, Quantity FROM purchases WHERE Quantity > 0),
+supplied AS (SELECT Brand, cost, ROW_NUMBER() OVER (PARTITION BY Brand ORDER BY day NULLS FIRST, cost) AS k
+             FROM (SELECT Brand, day, cost, UNNEST(range(n)) FROM stock)),
+sold AS (SELECT Brand, CAST(date_trunc('month', SalesDate) AS DATE) AS month, ROW_NUMBER() OVER (PARTITION BY Brand ORDER BY SalesDate) AS k
+         FROM (SELECT Brand, SalesDate, UNNEST(range(SalesQuantity)) FROM retail_sales WHERE SalesQuantity > 0)),
+costs AS (SELECT s.Brand, s.month, COUNT(*) AS units, COUNT(u.cost) AS costed_units, COALESCE(SUM(u.cost), 0) AS cost_dollars
+          FROM sold s LEFT JOIN supplied u ON s.Brand = u.Brand AND s.k = u.k GROUP BY ALL),
+dollars AS (SELECT Brand, CAST(date_trunc('month', SalesDate) AS DATE) AS month, CAST(SUM(SalesDollars) AS DECIMAL(25,2)) AS sales_dollars
+            FROM retail_sales WHERE SalesQuantity > 0 GROUP BY ALL)
+SELECT Brand, month, units, sales_dollars, costed_units, cost_dollars,
+       CASE WHEN costed_units = units THEN CAST(sales_dollars AS DOUBLE) - cost_dollars END AS gross_profit
+FROM costs JOIN dollars USING (Brand, month)
+"""
+
+DASHBOARD_TOTALS_SQL = """
+WITH moves AS (
+  SELECT Store, VendorNo AS VendorNumber, CAST(date_trunc('month', SalesDate) AS DATE) AS month, Brand AS sold_brand,
+         SalesQuantity AS su, SalesDollars AS sd, 0 AS pu, 0 AS pd FROM retail_sales
+  UNION ALL
+  SELECT Store, VendorNumber, CAST(date_trunc('month', PODate) AS DATE), NULL, 0, 0, Quantity, Dollars FROM purchases)
+SELECT Store, VendorNumber, month, CAST(SUM(su) AS BIGINT) AS sold_units, CAST(SUM(sd) AS DECIMAL(25,2)) AS sales_dollars,
+       CAST(SUM(pu) AS BIGINT) AS purchased_units, CAST(SUM(pd) AS DECIMAL(25,2)) AS purchase_dollars,
+       COUNT(DISTINCT sold_brand) AS brands_sold
+FROM moves GROUP BY CUBE (Store, VendorNumber, month)
+"""
+
+DEMAND_LEVEL_SHIFTS_SQL = """
+WITH span AS (SELECT MAX(SalesDate) AS last, CAST(floor((MAX(SalesDate) - MIN(SalesDate) + 1) / 7) AS INTEGER) AS n FROM retail_sales),
+weeks AS (SELECT UNNEST(range(n)) AS week FROM span),
+brands AS (SELECT DISTINCT Brand FROM retail_sales),
+sums AS (SELECT Brand, n - 1 - CAST(floor((last - SalesDate) / 7) AS INTEGER) AS week, SUM(SalesQuantity) AS units
+         FROM retail_sales, span GROUP BY ALL),
+series AS (SELECT b.Brand, w.week, CAST(COALESCE(s.units, 0) AS HUGEINT) AS u
+           FROM brands b CROSS JOIN weeks w LEFT JOIN sums s ON s.Brand = b.Brand AND s.week = w.week),
+cuts AS (SELECT Brand, week + 1 AS k, n, last, SUM(u) OVER (PARTITION BY Brand ORDER BY week) AS before,
+                SUM(u) OVER (PARTITION BY Brand) AS whole, SUM(u * u) OVER (PARTITION BY Brand) AS squares
+         FROM series, span),
+gains AS (SELECT *, CAST((n * before - k * whole) * (n * before - k * whole) AS HUGEINT) AS gain, k * (n - k) AS width
+          FROM cuts WHERE k >= 4 AND n - k >= 4),
+best AS (SELECT * FROM gains g WHERE NOT EXISTS (
+           SELECT 1 FROM gains o WHERE o.Brand = g.Brand
+             AND (o.gain * g.width > g.gain * o.width OR o.gain * g.width = g.gain * o.width AND o.k < g.k))),
+told AS (SELECT Brand, CAST(last - (7 * n - 1) + CAST(7 * k AS INTEGER) AS DATE) AS shift_week, CAST(before AS DOUBLE) / k AS mean_before,
+                CAST(whole - before AS DOUBLE) / (n - k) AS mean_after,
+                CASE WHEN n * squares > whole * whole
+                     THEN CAST(gain AS DOUBLE) / width / CAST(n * squares - whole * whole AS DOUBLE) END AS explained
+         FROM best)
+SELECT *, COALESCE(explained >= 0.2, FALSE) AS shifted FROM told
+"""
+
+
 STATEMENTS = {
     "store_stock_turnover": STORE_STOCK_TURNOVER_SQL,
     "freight_share_by_vendor": FREIGHT_SHARE_BY_VENDOR_SQL,
@@ -673,6 +738,10 @@ STATEMENTS = {
     "vendor_purchases_by_brand": VENDOR_PURCHASES_BY_BRAND_SQL,
     "vendor_purchases_by_order": VENDOR_PURCHASES_BY_ORDER_SQL,
     "vendor_sales_by_brand": VENDOR_SALES_BY_BRAND_SQL,
+    "margin_at_price_in_force": MARGIN_AT_PRICE_IN_FORCE_SQL,
+    "fifo_gross_profit": FIFO_GROSS_PROFIT_SQL,
+    "dashboard_totals": DASHBOARD_TOTALS_SQL,
+    "demand_level_shifts": DEMAND_LEVEL_SHIFTS_SQL,
 }
 
 # Jobs whose input is prepared first (CSV folders, landing files, batches)
