@@ -691,6 +691,13 @@ SELECT *, COALESCE(explained >= 0.2, FALSE) AS shifted FROM told
 """
 
 
+SILENT_VENDORS_SQL = """
+WITH days AS (SELECT DISTINCT VendorNumber, PODate FROM purchases),
+gaps AS (SELECT VendorNumber, PODate AS silent_since, LEAD(PODate) OVER (PARTITION BY VendorNumber ORDER BY PODate) AS back_on FROM days)
+SELECT *, CAST(COALESCE(back_on, (SELECT MAX(PODate) FROM purchases)) - silent_since AS INTEGER) AS silent_days
+FROM gaps WHERE silent_days > 14
+"""
+
 STATEMENTS = {
     "store_stock_turnover": STORE_STOCK_TURNOVER_SQL,
     "freight_share_by_vendor": FREIGHT_SHARE_BY_VENDOR_SQL,
@@ -757,4 +764,5 @@ PREPARED_STATEMENTS = {
     "streaming_purchase_summary": PURCHASE_SUMMARY_SQL,
     "streaming_vendor_summary": VENDOR_SUMMARY_SQL,
     "streaming_daily_vendor_sales": DAILY_VENDOR_SALES_SQL,
+    "streaming_silent_vendors": SILENT_VENDORS_SQL,
 }
