@@ -14,7 +14,7 @@ from vendorlens.operators import summary as sm
 from vendorlens.operators.trends import vendor_monthly_trend
 from vendorlens.plans import incremental
 from vendorlens.sources.csv_files import ingest_csv_folder
-from vendorlens.sources.storage import write_table
+from vendorlens.sources.storage import remove_old_versions, write_table
 from vendorlens.sources.tables import read_sources
 
 
@@ -67,6 +67,18 @@ def test_a_failed_write_keeps_the_old_rows(spark):
     assert spark.sql(f"SHOW TBLPROPERTIES {name} ('key')").first()["value"] == "id"
 
 
+def test_a_table_changes_its_type_and_old_versions_go(spark):
+    root, name = tempfile.mkdtemp(prefix="run-", dir="/tmp"), "retyped_" + uuid.uuid4().hex[:8]
+    write_table(spark.range(5), name, root)
+    text = spark.table(name).select(F.col("id").cast("string"), F.lit(1).alias("more"))
+    assert write_table(text, name, root).dtypes == [("id", "string"), ("more", "int")]
+    write_table(spark.sql("SELECT 2L AS more, 7 AS id"), name, root, mode="append")
+    assert remove_old_versions(spark, name) == 1 and remove_old_versions(spark, name) == 0
+    assert sorted(map(tuple, spark.table(name).collect())) == [*((str(i), 1) for i in range(5)), ("7", 2)]
+    with pytest.raises(ValueError, match="has the columns"):
+        write_table(spark.range(1), name, root, mode="append")
+
+
 def test_resume_after_a_complete_run(spark):
     folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     manifest, names = "manifest_" + uuid.uuid4().hex[:8], ["t" + uuid.uuid4().hex[:8] for _ in range(2)]

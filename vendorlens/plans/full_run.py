@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,12 +103,30 @@ def _analyses(summary: DataFrame, profitable: DataFrame) -> dict[str, Callable[[
     }
 
 
+def _answered(spark: SparkSession, build: Callable[[], DataFrame], table: str, root: str) -> bool:
+    """Store an analysis; false if it reports that the data has no answer, and
+    then no earlier run's answer stays under its name."""
+    try:
+        write_table(build(), table, root)
+        return True
+    except (PySparkException, Py4JJavaError) as error:
+        if "USER_RAISED_EXCEPTION" not in str(error):
+            raise
+        spark.sql(f"DROP VIEW IF EXISTS {table}")
+        return False
+
+
 def run_full_analysis(spark: SparkSession, csv_folder: str, root: str, export_dir: str) -> DataFrame:
     """Run everything and return (step, table_name, rows) per stored table.
 
     If the folder holds the four raw tables, the summary is built from
     them; otherwise the folder must hold a previously exported summary
-    (``vendor_sales_summary.csv``), which is re-cleaned in place.
+    (``vendor_sales_summary.csv``), which is re-cleaned in place.  A folder
+    with neither is an error; an earlier run's summary is never analysed.
+
+    An analysis to which the data has no answer, such as order-size thirds of equal
+    quantities, is reported as step ``no_answer`` with no number of rows, and
+    has no table.  The others still run.
     """
     loaded = ingest_csv_folder(spark, csv_folder, root)
     names = {r[0] for r in loaded.select("table_name").collect()}
@@ -117,6 +137,9 @@ def run_full_analysis(spark: SparkSession, csv_folder: str, root: str, export_di
         raw = sm.raw_summary(src["purchases"], src["purchase_prices"], src["retail_sales"], src["vendor_invoice"])
         write_table(sm.clean_summary(raw), SUMMARY_TABLE, root)
         steps.append(("build_summary", SUMMARY_TABLE))
+    elif SUMMARY_TABLE not in names:
+        missing = ", ".join(sorted(set(SOURCE_TYPES) - names))
+        raise ValueError(f"{csv_folder} holds no {SUMMARY_TABLE}.csv, and lacks {missing} to build it from")
     write_table(sm.recompute_summary(spark.table(SUMMARY_TABLE)), SUMMARY_TABLE, root)
     steps.append(("refresh_summary", SUMMARY_TABLE))
 
@@ -126,14 +149,13 @@ def run_full_analysis(spark: SparkSession, csv_folder: str, root: str, export_di
     steps.append(("profitable_rows", PROFITABLE_TABLE))
 
     for name, build in _analyses(summary, profitable).items():
-        write_table(build(), f"analysis_{name}", root)
-        steps.append(("analysis", f"analysis_{name}"))
+        steps.append(("analysis" if _answered(spark, build, f"analysis_{name}", root) else "no_answer", f"analysis_{name}"))
 
     out = None
     for step, table in steps:
-        part = spark.table(table).agg(
-            F.lit(step).alias("step"), F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows")
-        )
+        stored = spark.range(1) if step == "no_answer" else spark.table(table)
+        rows = F.lit(None).cast("bigint") if step == "no_answer" else F.count(F.lit(1))
+        part = stored.agg(F.lit(step).alias("step"), F.lit(table).alias("table_name"), rows.alias("rows"))
         out = part if out is None else out.unionByName(part)
     return out
 
