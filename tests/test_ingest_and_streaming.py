@@ -172,18 +172,19 @@ def test_daily_totals_merge_late_rows_into_their_own_day(spark):
 
     d1, d2, d3 = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 3)
     land("w1", [(d1, 7, 1, 2.0, 0.1), (d2, 7, 2, 4.0, None), (d2, 8, 1, 1.0, None)])
-    path = f"{base}/daily"
+    table = "daily_" + uuid.uuid4().hex[:8]
 
     def run():
         stream = st.read_stream(spark, f"{landing}/*", schema, files_per_batch=1)
-        return st.maintain_partitioned_table(
-            st.streaming_daily_vendor_sales(stream), path, ["SalesDate", "VendorNo"], "SalesDate", f"{base}/ckpt"
-        )
+        st.maintain_table(st.streaming_daily_vendor_sales(stream), table, base, f"{base}/ckpt", st.DAILY_KEYS)
+        return spark.table(table)
 
     run()
     # A later day first, then a late line for the first day, after a restart.
     land("w2", [(d3, 7, 5, 10.0, 0.5)])
     land("w3", [(d1, 7, 1, 2.0, None)])
+    # A stop while a batch is stored leaves nothing that readers see, and hides no day.
+    spark.read.parquet(f"{base}/{table}/batch=0").limit(1).write.parquet(f"{base}/{table}/batch=1/_temporary/0")
     got = {(r.SalesDate, r.VendorNo): (r.lines, r.units, float(r.dollars), r.tax) for r in run().collect()}
     assert got[(d1, 7)] == (2, 2, 4.0, Decimal("0.10"))
     assert got[(d2, 7)][0:3] == (1, 2, 4.0) and got[(d2, 7)][3] is None

@@ -51,6 +51,7 @@ DECLARED_SCHEMAS = {
 
 SALES_KEYS = ["VendorNo", "Brand"]
 FREIGHT_KEYS = ["VendorNumber"]
+DAILY_KEYS = ["SalesDate", "VendorNo"]
 
 
 def read_stream(
@@ -137,63 +138,6 @@ def maintain_table(
     return writer.start()
 
 
-def maintain_partitioned_table(
-    aggregated: DataFrame,
-    path: str,
-    keys: list[str],
-    partition: str,
-    checkpoint: str,
-    until_done: bool = True,
-):
-    """Run a streaming aggregation in update mode and merge each batch's
-    changed groups into a Parquet table partitioned by ``partition``.
-
-    A micro-batch carries only the groups it changed, with their complete
-    totals from the state store.  Only the partitions those groups live in
-    are read, merged (unchanged groups kept, changed groups replaced) and
-    rewritten with dynamic partition overwrite, so a batch of recent lines
-    rewrites only recent partitions however long the history.  The merged
-    rows are staged in a sibling folder first, since a table cannot be
-    overwritten by a plan that still reads it.  A replayed batch carries
-    the same totals, so the merge is idempotent.
-    """
-    staging = f"{path.rstrip('/')}__merge"
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        touched = batch.select(partition).distinct()
-        try:
-            current = spark.read.parquet(path).join(touched, partition, "left_semi")
-        except Exception as err:  # the first batch finds no table yet
-            if not any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-                raise
-            current = None
-        merged = batch
-        if current is not None:
-            kept = current.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch.select(*kept.columns))
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
-    if until_done:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return aggregated.sparkSession.read.parquet(path)
-    return writer.start()
-
-
 def streaming_sales_totals(sales_stream: DataFrame) -> DataFrame:
     """Sales totals per vendor number and brand (as ``sales_summary``)."""
     return sm.sales_summary(sales_stream)
@@ -212,7 +156,7 @@ def streaming_purchase_totals(purchase_stream: DataFrame) -> DataFrame:
 
 def streaming_daily_vendor_sales(sales_stream: DataFrame) -> DataFrame:
     """Lines, units, dollars and excise tax per sales day and vendor."""
-    return sales_stream.groupBy("SalesDate", "VendorNo").agg(
+    return sales_stream.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("SalesQuantity").cast("bigint").alias("units"),
         F.sum("SalesDollars").cast("decimal(25,2)").alias("dollars"),
