@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from vendorlens.llm.spot_signatures import likeness, signatures, similar_sets
+from vendorlens.llm import spot_signatures
+from vendorlens.llm.spot_signatures import likeness, signatures, similar_classes, similar_sets
 
 
 def test_signatures_follow_anchors(documents):
@@ -31,3 +33,21 @@ def test_similar_sets_against_all_pairs(spark):
     assert got == want and want
     pair = spark.createDataFrame([([1, 2, 3], [2, 3, 4])], "a array<long>, b array<long>")
     assert pair.select(likeness(F.col("a"), F.col("b"))).first()[0] == 0.5
+
+
+@pytest.mark.parametrize("size", [128, 5])
+def test_classes_of_a_large_group_and_a_chain(spark, monkeypatch, size):
+    monkeypatch.setattr(spot_signatures, "LIST", size)
+    draw = random.Random(3)
+    base = list(range(60))
+    sets = [sorted({*base} - set(draw.sample(base, 4))) for _ in range(40)]
+    sets += [list(range(100 + 2 * k, 130 + 2 * k)) for k in range(12)]  # each is alike the next one only
+    sets += [[1000, 1001]] * 3 + [[2000]]
+    table = spark.createDataFrame(list(enumerate(sets)), "doc_id long, signatures array<long>")
+    alike = lambda a, b: len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+    links = {i: {k for k, b in enumerate(sets) if k != i and alike(a, b)} for i, a in enumerate(sets)}
+    smallest = {i: i for i in links}
+    while (after := {i: min([smallest[i], *(smallest[k] for k in near)]) for i, near in links.items()}) != smallest:
+        smallest = after
+    got = {tuple(r.signatures): (r.class_id, r.n_links) for r in similar_classes(table).collect()}
+    assert got == {tuple(sets[i]): (smallest[i], len(near)) for i, near in links.items() if near}

@@ -62,23 +62,36 @@ def likeness(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
+#: Sets of one list that a row compares with as many others.
+LIST = 128
+
+
 def similar_sets(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(a, b, likeness) for pairs of different ``signatures`` sets at least
-    ``threshold`` alike; ``a`` and ``b`` are the smallest ``doc_id`` of each set.
-
-    Sets are partitioned by length: similar ones are in the same partition or
-    in neighbouring ones.  Inside these, a pair is only compared if it shares
-    one of the rarest signatures of both, and its lengths allow the threshold.
-    """
+    ``threshold`` alike; ``a`` and ``b`` are the smallest ``doc_id`` of each set."""
     scratch = Scratch(prints.sparkSession)
-    return _similar(scratch.store(_distinct_sets(prints)), threshold, scratch)
+    lists = _compared(scratch.store(_distinct_sets(prints)), threshold, scratch)
+    each = lists.select("members", F.posexplode("links").alias("at", "near"))
+    return each.select(F.element_at("members", F.col("at") + 1)["doc_id"].alias("a"), F.explode("near").alias("b")).select(
+        "a", F.col("b.doc_id").alias("b"), "b.likeness"
+    ).where("a < b")
 
 
 def _distinct_sets(prints: DataFrame) -> DataFrame:
     return prints.groupBy("signatures").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
 
-def _similar(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+def _compared(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Lists of ``members`` with the ``links`` of each: the others of the list that
+    are alike.  Every pair of alike sets is in one list.
+
+    Sets are partitioned by length: similar ones are in the same partition or
+    in neighbouring ones.  Inside these, there is a list for each signature that is
+    among the rarest ones of a set, and a pair is compared in the list of the rarest
+    signature of both.  Pairs stay inside the rows of their list, so a large group
+    of near copies does not fill the shuffles; whole sets are only sent to the lists
+    where another one has a fitting length.
+    """
     each = sets.select("doc_id", F.explode("signatures").alias("s"))
     ranked = (
         each.join(each.groupBy("s").count(), "s")
@@ -87,27 +100,62 @@ def _similar(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
         .select("doc_id", F.col("ranked.s").alias("ranked"))
     )
     size = F.size("ranked")
-    part = F.floor(F.log(size) / -math.log(threshold)).cast("int")
+    own = F.floor(F.log(size) / -math.log(threshold)).cast("int")
     prefix = F.slice("ranked", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    keyed = scratch.store(ranked.select("doc_id", "ranked", part.alias("part"), prefix.alias("prefix")))
-    small = keyed.select("doc_id", F.size("ranked").alias("n"), "part", "prefix")
-    left = small.select(F.col("doc_id").alias("x"), F.col("n").alias("nx"), "part", F.explode("prefix").alias("s"))
-    right = small.select(
-        F.col("doc_id").alias("y"), F.col("n").alias("ny"), F.col("part").alias("own"),
-        F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part"), "prefix",
-    ).withColumn("s", F.explode("prefix")).drop("prefix")
-    lengths = F.least("nx", "ny") >= threshold * F.greatest("nx", "ny")
-    once = (F.col("own") < F.col("part")) | (F.col("x") < F.col("y"))
-    # Whole sets only meet the pairs that are left, since each would be repeated for every signature.
-    pairs = left.join(right, ["part", "s"]).where(once & lengths).select("x", "y").distinct()
-    alike = likeness(F.col("xs"), F.col("ys"))
-    return (
-        pairs.join(keyed.select(F.col("doc_id").alias("x"), F.col("ranked").alias("xs")), "x")
-        .join(keyed.select(F.col("doc_id").alias("y"), F.col("ranked").alias("ys")), "y")
-        .where(alike >= threshold)
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), alike.alias("likeness"))
+    keyed = scratch.store(ranked.select("doc_id", "ranked", size.alias("n"), own.alias("own"), prefix.alias("prefix")))
+
+    places = keyed.select("doc_id", "n", "own", "prefix", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("part"))
+    places = places.withColumn("s", F.explode("prefix")).drop("prefix")
+    lengths = places.groupBy("part", "s").agg(F.ceil(F.count("*") / LIST).cast("int").alias("pieces"), F.count("*").alias("held"))
+    # Long lists are cut, and every two pieces of one meet in a row of their own.
+    piece = F.pmod(F.xxhash64("doc_id"), "pieces").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    key = ["part", "s", "low", "high"]
+    dealt = (
+        places.join(lengths.where("held > 1"), ["part", "s"])
+        .select("doc_id", "n", "own", "part", "s", piece.alias("piece"), other.alias("other"))
+        .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
     )
 
+    def fits(a: Column, b: Column) -> Column:
+        apart = (F.col("low") == F.col("high")) | (a["piece"] != b["piece"])
+        long_enough = F.least(a["n"], b["n"]) >= threshold * F.greatest(a["n"], b["n"])
+        return (a["doc_id"] != b["doc_id"]) & apart & long_enough & (F.greatest(a["own"], b["own"]) == F.col("part"))
+
+    names = dealt.groupBy(*key).agg(F.collect_list(F.struct("doc_id", "n", "own", "piece")).alias("members"))
+    paired = F.filter("members", lambda a: F.exists("members", lambda b: fits(a, b)))
+    left = names.select(*key, F.explode(paired).alias("m")).select(*key, "m.doc_id", "m.piece")
+    whole = left.join(keyed, "doc_id").join(sets.select("doc_id", "copies"), "doc_id")
+    members = F.collect_list(F.struct("doc_id", "n", "own", "piece", "prefix", "ranked", "copies")).alias("members")
+
+    def links(a: Column) -> Column:
+        here = lambda b: F.get(F.array_intersect(a["prefix"], b["prefix"]), F.lit(0)) == F.col("s")
+        alike = F.transform(
+            F.filter("members", lambda b: fits(a, b) & here(b)),
+            lambda b: F.struct(b["doc_id"].alias("doc_id"), b["copies"].alias("copies"), likeness(a["ranked"], b["ranked"]).alias("likeness")),
+        )
+        return F.filter(alike, lambda b: b["likeness"] >= threshold)
+
+    lists = whole.groupBy(*key).agg(members).withColumn("links", F.transform("members", links))
+    slim = F.transform("members", lambda m: F.struct(m["doc_id"].alias("doc_id")))
+    return scratch.store(lists.select(slim.alias("members"), "links").where(F.exists("links", lambda near: F.size(near) > 0)))
+
+
+def _roots(lists: DataFrame) -> DataFrame:
+    """(doc_id, root, linked) for each member of a list: a member that links lead
+    to, the same for all that are connected there, and the documents it links to."""
+    start = F.transform("members", lambda m: F.struct(m["doc_id"].alias("id"), m["doc_id"].alias("root")))
+    around = F.zip_with("members", "links", lambda m, near: F.concat(F.array(m["doc_id"]), F.transform(near, lambda b: b["doc_id"])))
+
+    def merge(roots: Column, near: Column) -> Column:
+        met = F.array_distinct(F.transform(F.filter(roots, lambda r: F.array_contains(near, r["id"])), lambda r: r["root"]))
+        renamed = lambda r: F.when(F.array_contains(met, r["root"]), F.array_min(met)).otherwise(r["root"])
+        return F.transform(roots, lambda r: F.struct(r["id"].alias("id"), renamed(r).alias("root")))
+
+    total = F.transform("links", lambda near: F.aggregate(near, F.lit(0).cast("long"), lambda n, b: n + b["copies"]))
+    rows = F.zip_with(F.aggregate(around, start, merge), total, lambda r, n: F.struct(r["id"].alias("doc_id"), r["root"], n.alias("linked")))
+    return lists.select(F.explode(rows).alias("row")).select("row.*").where("linked > 0")
+
 
 def similar_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(signatures, class_id, n_links) for each set that several documents have
@@ -119,12 +167,11 @@ def similar_classes(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     scratch = Scratch(prints.sparkSession)
     sets = scratch.store(_distinct_sets(prints))
-    pairs = scratch.store(_similar(sets, threshold, scratch).select("a", "b"))
-    copies = sets.select(F.col("doc_id").alias("b"), "copies")
-    linked = pairs.union(pairs.select("b", "a")).join(copies, "b").groupBy("a").agg(F.sum("copies").alias("linked"))
-    roots = components(pairs, scratch)
+    found = scratch.store(_roots(_compared(sets, threshold, scratch)))
+    linked = found.groupBy("doc_id").agg(F.sum("linked").alias("linked"))
+    roots = components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")), scratch)
     named = roots.join(roots.groupBy("root").agg(F.min("node").alias("class_id")), "root")
-    more = linked.join(named, F.col("a") == F.col("node")).select(F.col("a").alias("doc_id"), "linked", "class_id")
+    more = linked.join(named, F.col("doc_id") == F.col("node")).select("doc_id", "linked", "class_id")
     return (
         sets.join(more, "doc_id", "left")
         .where((F.col("copies") > 1) | F.col("linked").isNotNull())
