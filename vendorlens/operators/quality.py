@@ -7,6 +7,8 @@ data team can see them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,3 +128,60 @@ def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_entries: in
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     sketch = F.theta_sketch_agg(value, log_entries)
     return rows.groupBy(key).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("brands"))
+
+
+#: Columns of the brand and the vendor in the tables that name them.
+_VENDOR = {"purchases": "VendorNumber", "retail_sales": "VendorNo"}
+_DOLLARS = {"purchases": ("Dollars", "Quantity", "PurchasePrice"), "retail_sales": ("SalesDollars", "SalesQuantity", "SalesPrice")}
+
+
+def failing_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check_name, row) for every row of the raw tables that breaks a
+    reference, an amount or the order of its dates, or repeats another row; ``row``
+    holds it as JSON.
+
+    A null price or date breaks nothing.  Of equal rows all but one count as
+    ``repeated``.  References are looked up among distinct keys of the price list
+    and the orders, so no table is joined to lines of another one.
+    """
+    listed = tables["purchase_prices"].select("Brand").distinct()
+    pairs = tables["purchase_prices"].groupBy("Brand", "VendorNumber").agg(F.count("*").alias("times"))
+    orders = tables["purchases"].select("PONumber").distinct()
+    found: list[DataFrame] = []
+
+    def fail(table: str, check: str, rows: DataFrame) -> None:
+        columns = [F.col(c) for c in tables[table].columns]
+        found.append(rows.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.to_json(F.struct(*columns)).alias("row")))
+
+    for name, rows in tables.items():
+        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        fail(name, "repeated", copies.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
+        if name not in ("purchase_prices", "vendor_invoice"):
+            fail(name, "unlisted", rows.join(listed, "Brand", "left_anti"))
+        if name in _VENDOR:
+            own = pairs.select("Brand", F.col("VendorNumber").alias(_VENDOR[name]))
+            fail(name, "other_vendor", rows.join(listed, "Brand", "left_semi").join(own, ["Brand", _VENDOR[name]], "left_anti"))
+            amount, quantity, price = _DOLLARS[name]
+            fail(name, "dollars", rows.where(F.col(amount) != F.col(quantity) * F.col(price)))
+    twice = pairs.where("times > 1").select("Brand", "VendorNumber")
+    fail("purchase_prices", "listed_twice", tables["purchase_prices"].join(twice, ["Brand", "VendorNumber"], "left_semi"))
+    fail("purchases", "dates", tables["purchases"].where("ReceivingDate < PODate OR PayDate < InvoiceDate"))
+    fail("vendor_invoice", "no_order", tables["vendor_invoice"].join(orders, "PONumber", "left_anti"))
+    return reduce(DataFrame.unionByName, found)
+
+
+#: Every check of ``failing_rows``, so that those without failures are reported too.
+RAW_CHECKS = (
+    [(t, "repeated") for t in ("purchase_prices", "purchases", "vendor_invoice", "retail_sales", "begin_inventory", "end_inventory")]
+    + [(t, "unlisted") for t in ("purchases", "retail_sales", "begin_inventory", "end_inventory")]
+    + [(t, c) for t in ("purchases", "retail_sales") for c in ("other_vendor", "dollars")]
+    + [("purchase_prices", "listed_twice"), ("purchases", "dates"), ("vendor_invoice", "no_order")]
+)
+
+
+def failed_counts(quarantine: DataFrame) -> DataFrame:
+    """The number of failing rows for each table and check, 0 included."""
+    checks = quarantine.sparkSession.createDataFrame(RAW_CHECKS, "table_name string, check_name string")
+    counts = quarantine.groupBy("table_name", "check_name").agg(F.count("*").alias("failed_rows"))
+    filled = F.coalesce("failed_rows", F.lit(0)).alias("failed_rows")
+    return checks.join(counts, ["table_name", "check_name"], "left").select("table_name", "check_name", filled)

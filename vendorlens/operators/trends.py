@@ -8,7 +8,7 @@ vendor's months, never its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import safe_divide
@@ -107,3 +107,39 @@ def store_stock_turnover(sales: DataFrame, begin_inventory: DataFrame, end_inven
         u.alias("units_sold"),
         safe_divide(u, (b + e) / 2).alias("stock_turnover"),
     )
+
+
+def explain_sales_change(sales: DataFrame, since: str = "2025-07-01") -> DataFrame:
+    """Each vendor's sales before and since a day, and what made the difference:
+    units, prices, and brands gained or dropped.
+
+    A brand sold in both halves changes by its units at the earlier mean price, and
+    by the rest, which is its price.  The four causes add up to the whole change.
+    """
+    late = F.col("SalesDate") >= F.lit(since).cast("date")
+
+    def total(name: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(name))), F.lit(0))
+
+    brands = sales.groupBy("VendorNo", "Brand").agg(
+        total("SalesQuantity", ~late).alias("u1"),
+        total("SalesQuantity", late).alias("u2"),
+        total("SalesDollars", ~late).alias("d1"),
+        total("SalesDollars", late).alias("d2"),
+    )
+    change = F.col("d2") - F.col("d1")
+    both = (F.col("u1") > 0) & (F.col("u2") > 0)
+    volume = (F.col("u2") - F.col("u1")) * F.col("d1").cast("double") / F.col("u1")
+
+    def cause(amount: Column, when: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(when, amount)), F.lit(0)).cast(kind)
+
+    money = "decimal(38,2)"
+    return brands.groupBy("VendorNo").agg(
+        F.sum("d1").cast(money).alias("dollars_before"),
+        F.sum("d2").cast(money).alias("dollars_after"),
+        cause(volume, both, "double").alias("volume_effect"),
+        cause(change.cast("double") - volume, both, "double").alias("price_effect"),
+        cause(change, F.col("u1") <= 0, money).alias("new_brands"),
+        cause(change, (F.col("u1") > 0) & (F.col("u2") <= 0), money).alias("dropped_brands"),
+    )

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import composed, strip_text
-from vendorlens.operators import baskets, costing, dashboard, inference, models, planning, profiling, quality, shifts
+from vendorlens.operators import baskets, costing, dashboard, inference, models, planning, profiling, quality, shifts, stock_days
 from vendorlens.operators import summary as sm
 from vendorlens.operators.quantiles import approx_quantiles, every_level, exact_quantiles
 from vendorlens.plans import analyses
 from vendorlens.session import materialize, store_root
 from vendorlens.sources.storage import location, write_table
-from vendorlens.sources.tables import RAW_TABLES, read_sources, read_table
+from vendorlens.sources.tables import RAW_TABLES, read_raw_tables, read_sources, read_table
 
 SUMMARY_TABLE = "vendor_sales_summary"
 
@@ -407,6 +407,28 @@ def brands_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.brands_ordered_together(read_table(spark, data_dir, "purchases"))
 
 
+def find_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("begin_inventory", "end_inventory", "purchases", "retail_sales")
+    return stock_days.find_stockouts(*[read_table(spark, data_dir, t) for t in tables])
+
+
+def plan_store_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_days.plan_store_transfers(read_table(spark, data_dir, "end_inventory"), read_table(spark, data_dir, "retail_sales"))
+
+
+def explain_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vendorlens.operators import trends
+
+    return trends.explain_sales_change(read_table(spark, data_dir, "retail_sales"))
+
+
+def check_raw_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Failing rows per table and check; the rows themselves are stored as
+    ``raw_tables_quarantine``."""
+    failing = quality.failing_rows(read_raw_tables(spark, data_dir))
+    return quality.failed_counts(write_table(failing, "raw_tables_quarantine", root or store_root(spark)))
+
+
 # -- orders ------------------------------------------------------------------
 
 

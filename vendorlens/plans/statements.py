@@ -9,6 +9,8 @@ with a tolerance; text and decimals exactly.
 
 from __future__ import annotations
 
+from vendorlens.sources.tables import RAW_TABLES
+
 # Characters stripped from both ends of names: Unicode white space and the
 # ASCII information separators (RE2 syntax).
 _EDGE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -698,6 +700,73 @@ SELECT *, CAST(COALESCE(back_on, (SELECT MAX(PODate) FROM purchases)) - silent_s
 FROM gaps WHERE silent_days > 14
 """
 
+# One row for every single day.
+FIND_STOCKOUTS_SQL = """
+WITH span AS (SELECT (SELECT MIN(startDate) FROM begin_inventory) AS opened, (SELECT MAX(endDate) FROM end_inventory) AS closed),
+moves AS (SELECT Store, Brand, opened AS day, onHand AS units FROM begin_inventory, span
+          UNION ALL SELECT Store, Brand, ReceivingDate, Quantity FROM purchases, span WHERE ReceivingDate BETWEEN opened AND closed
+          UNION ALL SELECT Store, Brand, SalesDate, -SalesQuantity FROM retail_sales, span WHERE SalesDate BETWEEN opened AND closed),
+daily AS (SELECT Store, Brand, day, SUM(units) AS units FROM moves GROUP BY ALL),
+firsts AS (SELECT Store, Brand, MIN(day) AS first FROM daily GROUP BY ALL),
+days AS (SELECT Store, Brand, CAST(UNNEST(range(first, closed + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM firsts, span),
+levels AS (SELECT d.Store, d.Brand, d.day, SUM(COALESCE(m.units, 0)) OVER (PARTITION BY d.Store, d.Brand ORDER BY d.day) AS stock
+           FROM days d LEFT JOIN daily m ON m.Store = d.Store AND m.Brand = d.Brand AND m.day = d.day),
+runs AS (SELECT *, day - CAST(ROW_NUMBER() OVER (PARTITION BY Store, Brand ORDER BY day) AS INTEGER) AS run FROM levels WHERE stock <= 0)
+SELECT Store, Brand, MIN(day) AS first_day, MAX(day) AS last_day, CAST(COUNT(*) AS INTEGER) AS days_out, CAST(MIN(stock) AS BIGINT) AS lowest_units
+FROM runs GROUP BY Store, Brand, run
+"""
+
+# One row for every single unit.
+PLAN_STORE_TRANSFERS_SQL = """
+WITH recent AS (SELECT Store, Brand, -SalesQuantity AS units FROM retail_sales
+                WHERE SalesDate > (SELECT MAX(SalesDate) FROM retail_sales) - 28),
+balance AS (SELECT Store, Brand, CAST(SUM(units) AS BIGINT) AS spare
+            FROM (SELECT Store, Brand, onHand AS units FROM end_inventory UNION ALL SELECT * FROM recent) GROUP BY ALL),
+units AS (SELECT Brand, Store, spare, spare > 0 AS gives, UNNEST(range(ABS(spare))) AS u FROM balance WHERE spare <> 0),
+placed AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY Brand, gives ORDER BY ABS(spare) DESC, Store, u) AS k FROM units)
+SELECT g.Brand, g.Store AS from_store, t.Store AS to_store, COUNT(*) AS units
+FROM placed g JOIN placed t ON g.Brand = t.Brand AND g.k = t.k AND g.gives AND NOT t.gives GROUP BY ALL
+"""
+
+EXPLAIN_SALES_CHANGE_SQL = """
+WITH b AS (SELECT VendorNo, Brand, COALESCE(SUM(SalesQuantity) FILTER (SalesDate < DATE '2025-07-01'), 0) AS u1,
+                  COALESCE(SUM(SalesQuantity) FILTER (SalesDate >= DATE '2025-07-01'), 0) AS u2,
+                  COALESCE(SUM(SalesDollars) FILTER (SalesDate < DATE '2025-07-01'), 0) AS d1,
+                  COALESCE(SUM(SalesDollars) FILTER (SalesDate >= DATE '2025-07-01'), 0) AS d2
+           FROM retail_sales GROUP BY ALL),
+c AS (SELECT *, CASE WHEN u1 > 0 AND u2 > 0 THEN CAST(u2 - u1 AS DOUBLE) * CAST(d1 AS DOUBLE) / CAST(u1 AS DOUBLE) END AS volume FROM b)
+SELECT VendorNo, CAST(SUM(d1) AS DECIMAL(38,2)) AS dollars_before, CAST(SUM(d2) AS DECIMAL(38,2)) AS dollars_after,
+       COALESCE(SUM(volume), 0) AS volume_effect,
+       COALESCE(SUM(CAST(d2 - d1 AS DOUBLE) - volume), 0) AS price_effect,
+       CAST(COALESCE(SUM(d2 - d1) FILTER (u1 <= 0), 0) AS DECIMAL(38,2)) AS new_brands,
+       CAST(COALESCE(SUM(d2 - d1) FILTER (u1 > 0 AND u2 <= 0), 0) AS DECIMAL(38,2)) AS dropped_brands
+FROM c GROUP BY VendorNo
+"""
+
+_REPEATED = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'repeated' AS check_name, (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS failed_rows"
+    for t in RAW_TABLES
+)
+_UNLISTED = "\nUNION ALL ".join(
+    f"SELECT '{t}', 'unlisted', COUNT(*) FROM {t} WHERE Brand NOT IN (SELECT Brand FROM purchase_prices)"
+    for t in ("purchases", "retail_sales", "begin_inventory", "end_inventory")
+)
+_OTHER_VENDOR = "\nUNION ALL ".join(
+    f"SELECT '{t}', 'other_vendor', COUNT(*) FROM {t} r WHERE Brand IN (SELECT Brand FROM purchase_prices) "
+    f"AND NOT EXISTS (SELECT 1 FROM purchase_prices p WHERE p.Brand = r.Brand AND p.VendorNumber = r.{v})"
+    for t, v in (("purchases", "VendorNumber"), ("retail_sales", "VendorNo"))
+)
+CHECK_RAW_TABLES_SQL = f"""
+{_REPEATED}
+UNION ALL {_UNLISTED}
+UNION ALL {_OTHER_VENDOR}
+UNION ALL SELECT 'purchase_prices', 'listed_twice', COUNT(*) FROM (SELECT COUNT(*) OVER (PARTITION BY Brand, VendorNumber) AS n FROM purchase_prices) WHERE n > 1
+UNION ALL SELECT 'purchases', 'dollars', COUNT(*) FROM purchases WHERE Dollars <> Quantity * PurchasePrice
+UNION ALL SELECT 'retail_sales', 'dollars', COUNT(*) FROM retail_sales WHERE SalesDollars <> SalesQuantity * SalesPrice
+UNION ALL SELECT 'purchases', 'dates', COUNT(*) FROM purchases WHERE ReceivingDate < PODate OR PayDate < InvoiceDate
+UNION ALL SELECT 'vendor_invoice', 'no_order', COUNT(*) FROM vendor_invoice WHERE PONumber NOT IN (SELECT PONumber FROM purchases)
+"""
+
 STATEMENTS = {
     "store_stock_turnover": STORE_STOCK_TURNOVER_SQL,
     "freight_share_by_vendor": FREIGHT_SHARE_BY_VENDOR_SQL,
@@ -749,6 +818,10 @@ STATEMENTS = {
     "fifo_gross_profit": FIFO_GROSS_PROFIT_SQL,
     "dashboard_totals": DASHBOARD_TOTALS_SQL,
     "demand_level_shifts": DEMAND_LEVEL_SHIFTS_SQL,
+    "find_stockouts": FIND_STOCKOUTS_SQL,
+    "plan_store_transfers": PLAN_STORE_TRANSFERS_SQL,
+    "explain_sales_change": EXPLAIN_SALES_CHANGE_SQL,
+    "check_raw_tables": CHECK_RAW_TABLES_SQL,
 }
 
 # Jobs whose input is prepared first (CSV folders, landing files, batches)
