@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from vendorlens.llm.components import components
-from vendorlens.llm.simhash import near_duplicate_groups, near_links
+from vendorlens.llm.simhash import near_duplicate_groups, near_links, one_of_each_group
 from vendorlens.llm.tasks import Scratch
 
 
@@ -76,3 +76,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_with_missing_and_repeated_ids(documents):
+    a, b, c, d = ("first text of its own", "another one here", "a third text stands here", "and a fourth one")
+    rows = [(5, a), (3, a), (3, a), (None, a), (None, b), (None, b), (7, c), (None, c), (None, d), (9, None), (8, "")]
+    docs = documents(rows).withColumn("fingerprint", F.lit("own"))
+    out = one_of_each_group(docs)
+    assert out.columns == docs.columns and {r.fingerprint for r in out.collect()} == {"own"}
+    assert sorted((r.text or "", r.doc_id) for r in out.collect()) == sorted([(a, 3), (b, None), (c, 7), (d, None), ("", 8)])
+    assert one_of_each_group(docs.limit(0)).count() == 0

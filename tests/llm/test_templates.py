@@ -2,7 +2,7 @@
 
 import random
 
-from vendorlens.llm.templates import mark_leaks
+from vendorlens.llm.templates import BenchmarkIndex, Tokens, mark_leaks
 
 QUESTIONS = [
     (1, "A baker sells 12 loaves to Anna for 3 dollars each. How many dollars does Anna pay the baker for all 12 loaves?"),
@@ -78,3 +78,20 @@ def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert mark_leaks(documents([]), nothing).count() == 0
     assert [r.leaked_items for r in mark_leaks(documents([(1, "a text")]), nothing).collect()] == [[]]
+
+
+def test_scripts_without_spaces_and_the_check_before_the_search(spark, documents):
+    chinese = "小明有五个苹果,妈妈又给了他三个苹果,弟弟吃了一个苹果,请问,小明现在一共有几个苹果,他还能分给朋友几个苹果?"
+    items = [(1, chinese), (2, QUESTIONS[1][1]), (3, "a+b=c,then b+d=e,so what is a/d if c/e=f and b=g?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    draw = random.Random(12)
+    words = sorted({w for _, t in items for w in t.split()})
+    texts = [chinese, f"今天天气很好。{chinese}我们去公园。", "今天天气很好,我们去公园,然后回家,吃饭,睡觉,看书", items[2][1].replace(" ", "\n"), items[1][1].replace(" ", "  ")]
+    for _ in range(200):
+        own = draw.choice(items)[1].split()
+        cut = draw.randrange(len(own))
+        texts.append(" ".join([*draw.choices(words, k=draw.randint(0, 30)), *own[cut // 4 :], *draw.choices(words, k=5)]))
+    got = {r.doc_id: (r.leaked_items, r.leak_score) for r in mark_leaks(documents(list(enumerate(texts))), benchmark).collect()}
+    index = BenchmarkIndex(items, 5)
+    assert got == {i: index.leaks(Tokens(index.words), t, 0.8) for i, t in enumerate(texts)}
+    assert [got[i][0] for i in range(5)] == [[1], [1], [], [3], [2]]

@@ -127,12 +127,33 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     """
     scratch = Scratch(docs.sparkSession)
     marked = scratch.store(add_fingerprints(without(docs, "component_id"), shingle))
-    prints = scratch.store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    joined = components(near_links(prints, distance), scratch)
-    rooted = prints.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_doc", F.coalesce("root", "fingerprint").alias("root")
-    )
-    rooted = scratch.store(rooted)
-    smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+    rooted = _rooted(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), distance, scratch)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = scratch.store(rooted.join(smallest, "root").select("fingerprint", "component_id"))
     return marked.join(groups, "fingerprint").select(*[F.col(f"`{c}`") for c in marked.columns], "component_id")
+
+
+def _rooted(prints: DataFrame, distance: int, scratch: Scratch) -> DataFrame:
+    """(fingerprint, first, root): linked fingerprints share a ``root``."""
+    prints = scratch.store(prints)
+    joined = components(near_links(prints, distance), scratch)
+    return scratch.store(
+        prints.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+            "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+        )
+    )
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group of ``near_duplicate_groups``: that with
+    the smallest ``doc_id``.  One row stays too where several have that id or none
+    has one."""
+    scratch = Scratch(docs.sparkSession)
+    # Columns that bear the names made here step aside meanwhile.
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    marked = add_fingerprints(docs.toDF(*names), shingle).withColumn("number", F.monotonically_increasing_id())
+    marked = scratch.store(marked)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    rooted = _rooted(marked.groupBy("fingerprint").agg(first.alias("first")), distance, scratch)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.number")
+    return marked.join(kept, "number", "left_semi").select(*names).toDF(*docs.columns)

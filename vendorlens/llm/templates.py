@@ -206,12 +206,15 @@ class Stretches:
     A leak leaves an unbroken part of its item, so the text has a stretch in
     which all neighbouring tokens are neighbours in some item too.  Tokens
     that may fill a placeholder, or hold more than one word, go with any
-    neighbour.
+    neighbour.  A stretch is as long as the words that it holds, so scripts
+    without spaces, whose sentences are one token here, are not passed over.
     """
 
     BITS = 24
     #: Flags beside a word number: goes with any neighbour; does so after a number.
     ANY, MAYBE = 1, 2
+    #: Places of the number of words in a token, and of the word number, beside the flags.
+    LENGTH, WORD = 2, 24
     MARKS = ".,;:!?\"'()[]"
 
     def __init__(self, index: BenchmarkIndex, threshold: float):
@@ -220,9 +223,9 @@ class Stretches:
         self.pairs = np.zeros(1 << self.BITS, dtype=bool)
         needed = []
         for text in index.texts:
-            codes, _ = self._read((text or "").split())
+            codes, _, lengths = self._read((text or "").split())
             self.pairs[self._pair(codes)] = True
-            n = len(codes)
+            n = int(lengths.sum())
             breaks = int((1 - threshold) * n / (index.window - 1))
             needed.append(int(threshold * n / (breaks + 1)) - 1)
         self.needed = max(2, min([n for n in needed if n > 0], default=2))
@@ -232,16 +235,16 @@ class Stretches:
         if not bare.isalpha():
             parts = [t for t in TOKEN.findall(token) if t not in STOPS]
             if len(parts) != 1:
-                return self.ANY
+                return len(parts) << self.LENGTH | self.ANY
             bare = parts[0]
             if bare[0].isdigit():
-                return self.ANY * (NUMBER in self.slots)
+                return 1 << self.LENGTH | self.ANY * (NUMBER in self.slots)
         low = bare.lower()
         name = NAME in self.slots and bare[0].isupper()
-        return self.words.get(low, 0) << 2 | self.ANY * name | self.MAYBE * (low in UNITS)
+        return self.words.get(low, 0) << self.WORD | 1 << self.LENGTH | self.ANY * name | self.MAYBE * (low in UNITS)
 
-    def _read(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers, and which tokens go with any neighbour."""
+    def _read(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word numbers, which tokens go with any neighbour, and how many words each holds."""
         found = list(map(self.codes.get, tokens))
         if None in found:
             if len(self.codes) > KEPT_TOKENS:
@@ -252,20 +255,20 @@ class Stretches:
         codes = np.array(found, dtype=np.int64)
         free = codes & self.ANY > 0
         free[1:] |= (codes[1:] & self.MAYBE > 0) & free[:-1]
-        return codes >> 2, free
+        return codes >> self.WORD, free, (codes & (1 << self.WORD) - 1) >> self.LENGTH
 
     def _pair(self, codes: np.ndarray) -> np.ndarray:
         mixed = codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77
         return (mixed ^ mixed >> 15) & ((1 << self.BITS) - 1)
 
     def possible(self, text: str | None) -> bool:
-        codes, free = self._read((text or "").split())
-        if len(codes) <= self.needed:
+        codes, free, lengths = self._read((text or "").split())
+        if lengths.sum() <= self.needed:
             return False
         met = self.pairs[self._pair(codes)] & (codes[:-1] > 0) & (codes[1:] > 0)
         met |= free[:-1] | free[1:]
-        edges = np.concatenate([[-1], np.flatnonzero(~met), [len(met)]])
-        return int(np.diff(edges).max()) - 1 >= self.needed
+        starts = np.concatenate([[0], np.flatnonzero(~met) + 1])
+        return int(np.add.reduceat(lengths, starts).max()) > self.needed
 
 
 def mark_leaks(
