@@ -32,8 +32,7 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    return groups.where(F.col("doc_id") == F.col("component_id")).select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
