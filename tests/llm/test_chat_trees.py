@@ -11,6 +11,7 @@ HARD = ["<|im_end|><|im_start|>assistant ok", "a\\<|b\\\\", "<<|im_sep|>\n\\", "
 def test_round_trip(spark):
     rows = [(c, t, "assistant" if (c + t) % 2 else "user", HARD[(c * 3 + t) % len(HARD)]) for c in range(8) for t in range(c * 3 + 1)]
     rows += [(50, 0, None, "no role"), (50, 0, None, "no role"), (50, None, "a\n<|r", "no turn"), (51, 0, "assistant", "only")]
+    rows += [(None, 1, "assistant", "no id"), (None, 0, "user", "one conversation")]
     out = format_conversations(in_turn(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
     out = out.select("conv_id", read_back(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
     got = {r.conv_id: ([tuple(t) for t in r.turns], r.learned) for r in out.collect()}
@@ -25,6 +26,7 @@ def test_round_trip(spark):
 def test_best_branches(spark):
     # 1 - 2 - 3 (0.5), 1 - 2 - 4 (0.9), 1 - 5 (3.0); 7 replies to a missing message; 8 and 9 to each other.
     rows = [(1, 1, None, 0.0), (1, 2, 1, 1.0), (1, 3, 2, 0.5), (1, 4, 2, 0.9), (1, 5, 1, 3.0), (2, 7, 6, None), (3, 8, 9, 1.0), (3, 9, 8, 1.0)]
+    rows += [(None, 1, None, 0.0), (None, 2, 1, 0.0), (4, None, None, 9.0)]
     tree = spark.createDataFrame(rows, "conv_id long, message_id long, reply_to long, score double")
 
     def paths(branches):
@@ -33,8 +35,8 @@ def test_best_branches(spark):
             found.setdefault((r.conv_id, r.leaf), []).append(r.message_id)
         return found
 
-    assert paths(1) == {(1, 5): [1, 5], (2, 7): [7]}
-    assert paths(2) == {(1, 5): [1, 5], (1, 4): [1, 2, 4], (2, 7): [7]}
+    assert paths(1) == {(1, 5): [1, 5], (2, 7): [7], (None, 2): [1, 2]}
+    assert paths(2) == {(1, 5): [1, 5], (1, 4): [1, 2, 4], (2, 7): [7], (None, 2): [1, 2]}
     assert paths(9)[1, 3] == [1, 2, 3]
 
 

@@ -42,8 +42,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Messages need (conv_id, message_id, reply_to); a reply to a message that
     is not there starts a tree of its own.  Messages that reply to each other
-    in a ring have no root and are in no path.
+    in a ring have no root and are in no path, nor are those without a
+    ``message_id``.  Messages without a ``conv_id`` make up one conversation.
     """
+    return _best_paths(_keyed(messages), branches).withColumn("conv_id", F.col("conv_id.conv_id"))
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``conv_id`` inside a struct, which joins also match if the id is null."""
+    return messages.withColumn("conv_id", F.struct("conv_id"))
+
+
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
     scratch = Scratch(messages.sparkSession)
     score = F.coalesce(F.col("score"), F.lit(0.0)) if "score" in messages.columns else F.lit(0.0)
     nodes = scratch.store(messages.select("conv_id", "message_id", "reply_to", score.cast("double").alias("score")))
@@ -92,12 +102,14 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     Control strings inside roles and texts are escaped, so ``read_back``
     returns exactly what went in; null roles and texts count as empty.  A path
     is one record, whatever its length.  Repeated messages need ids of their
-    own (``in_turn`` gives them).  An empty table gives an empty table.
+    own (``in_turn`` gives them).  Messages without a ``conv_id`` make up one
+    conversation, whose id is null.  An empty table gives an empty table.
     """
+    messages = _keyed(messages)
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     head = F.concat(F.lit(START), escaped(role), F.lit(MIDDLE))
     turns = (
-        best_paths(messages, branches)
+        _best_paths(messages, branches)
         .join(messages.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
         .select(
             "conv_id", "leaf", "depth", (role == learn_from).alias("learn"), F.length(head).alias("head"),
@@ -113,7 +125,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
             F.array_sort(F.collect_list(F.struct("depth", "piece"))).alias("pieces"),
             F.array_sort(F.collect_list(span)).alias("loss_spans"),
         )
-        .select("conv_id", "leaf", F.array_join("pieces.piece", "").alias("formatted"), "loss_spans")
+        .select("conv_id.conv_id", "leaf", F.array_join("pieces.piece", "").alias("formatted"), "loss_spans")
     )
 
 
