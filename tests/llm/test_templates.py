@@ -1,8 +1,9 @@
 """Benchmark questions in documents: copied, re-parameterised, and absent."""
 
 import random
+from collections import defaultdict
 
-from vendorlens.llm.templates import BenchmarkIndex, Tokens, mark_leaks
+from vendorlens.llm.templates import FIRST_WORD, Tokens, consistent_windows, find_leaks, mark_leaks
 
 QUESTIONS = [
     (1, "A baker sells 12 loaves to Anna for 3 dollars each. How many dollars does Anna pay the baker for all 12 loaves?"),
@@ -12,6 +13,33 @@ QUESTIONS = [
 ]
 
 
+def plain_windows(readings, size=5):
+    """(place, symbols) of all windows with a plain word, in every reading."""
+    rows = [r.tolist() for r in readings]
+    return {(i, tuple(r[i : i + size])) for r in rows for i in range(len(r) - size + 1) if max(r[i : i + size]) >= FIRST_WORD}
+
+
+def plain_leaks(items, text, threshold=0.8, size=5):
+    """Items in the text and the largest share, comparing all windows with all."""
+    raw, readings = Tokens().read(text or "")
+    theirs = defaultdict(list)
+    for p, symbols in plain_windows(readings):
+        theirs[symbols].append(p)
+    found, most = [], 0.0
+    for item_id, item in items:
+        own, template = Tokens().read(item or "")
+        runs, windows = defaultdict(dict), plain_windows(template)
+        for q, symbols in windows:
+            for p in theirs[symbols]:
+                runs[p - q][q] = [(own[q + i].lower(), raw[p + i].lower()) for i in range(size) if template[-1][q + i] < FIRST_WORD]
+        total = len({q for q, _ in windows})
+        share = consistent_windows(runs, total, size, threshold) / total if runs else 0.0
+        if runs and share >= threshold:
+            found.append(item_id)
+            most = max(most, share)
+    return sorted(found), most
+
+
 def filler(draw, n):
     return " ".join(draw.choice(["the", "river", "baker", "of", "for", "all", "zug", "mint", "pays", "sells", "how", "many"]) for _ in range(n))
 
@@ -30,10 +58,9 @@ def test_leaks(spark, documents):
         (5, around("")), (6, None), (7, ""), (8, "12 12 12 12 12 12 12"), (9, QUESTIONS[1][1]), (9, QUESTIONS[1][1]),
         (10, filler(draw, 100_000)),
     ]
-    for block in (20_000, 1):
-        out = mark_leaks(documents(rows), benchmark, block_items=block).collect()
-        assert sorted((r.doc_id, r.leaked_items) for r in out) == [
-            (1, [1]), (2, [1]), (3, [1, 2]), (4, []), (5, []), (6, []), (7, []), (8, []), (9, [2]), (9, [2]), (10, [])]
+    out = mark_leaks(documents(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.leaked_items) for r in out) == [
+        (1, [1]), (2, [1]), (3, [1, 2]), (4, []), (5, []), (6, []), (7, []), (8, []), (9, [2]), (9, [2]), (10, [])]
 
 
 def test_names_that_start_sentences(spark, documents):
@@ -74,6 +101,15 @@ def test_several_variants_in_one_text(spark, documents):
     assert out == {1: [1], 2: [1], 3: [1], 4: [], 5: [1]}
 
 
+def test_repeated_items_missing_ids_and_clashing_columns(spark, documents):
+    text = QUESTIONS[1][1]
+    benchmark = spark.createDataFrame([(7, text), (7, text), (None, text), (3, text), (4, "")], "item_id long, text string")
+    docs = documents([(None, text), (1, text), (2, "another text")]).selectExpr("*", "'old' AS leaked_items", "1 AS item", "2 AS total")
+    found = find_leaks(docs, benchmark)
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "item", "total", "leaked_items", "leak_score"]
+    assert sorted((r.doc_id or 0, r.leaked_items, r.total) for r in found.collect()) == [(0, [3, 7, 7, None], 2), (1, [3, 7, 7, None], 2)]
+
+
 def test_empty_tables(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert mark_leaks(documents([]), nothing).count() == 0
@@ -92,6 +128,5 @@ def test_scripts_without_spaces_and_the_check_before_the_search(spark, documents
         cut = draw.randrange(len(own))
         texts.append(" ".join([*draw.choices(words, k=draw.randint(0, 30)), *own[cut // 4 :], *draw.choices(words, k=5)]))
     got = {r.doc_id: (r.leaked_items, r.leak_score) for r in mark_leaks(documents(list(enumerate(texts))), benchmark).collect()}
-    index = BenchmarkIndex(items, 5)
-    assert got == {i: index.leaks(Tokens(index.words), t, 0.8) for i, t in enumerate(texts)}
+    assert got == {i: plain_leaks(items, t) for i, t in enumerate(texts)}
     assert [got[i][0] for i in range(5)] == [[1], [1], [], [3], [2]]

@@ -38,8 +38,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items' ids."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    marked = templates.mark_leaks(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(F.size("leaked_items") > 0).select("doc_id", "leaked_items", "leak_score")
+    found = templates.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "leaked_items", "leak_score")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,24 +2,30 @@
 
 Texts become templates: numbers, the units after them and names turn into
 typed placeholders.  A capital at the start of a sentence may belong to a name
-or to any other word, so such words are read both ways.  Windows of five template tokens are
-looked up in a hash table of the benchmark's windows.  Where windows match,
-the values that fill the placeholders are compared: a re-parameterised
-question replaces each value by one other value throughout.
+or to any other word, so such words are read both ways.  Windows of five template
+tokens are hashed, and the windows of documents joined with those of the
+benchmark.  Where windows match, the values that fill the placeholders are
+compared: a re-parameterised question replaces each value by one other value
+throughout.
+
+Documents first pass a filter of fixed size, two bitmaps of the benchmark's word
+pairs and windows, so that only what can match is joined.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from itertools import islice
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vendorlens.llm.tasks import add_columns
+from vendorlens.llm.tasks import Scratch, add_columns, without
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£]|[.!?\n]")
 STOPS = frozenset(".!?\n")
@@ -36,16 +42,19 @@ NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
 IS_STOP, IS_NUMBER, IS_UNIT, IS_CAPITAL, FLAGS = 1, 2, 4, 8, 4
 KEPT_TOKENS = 500_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Bits that tell a position in the bitmap of word pairs, and in that of windows.
+PAIR_BITS, WINDOW_BITS = 24, 26
 #: Values that fill the placeholders of an item's windows, by window start: (in the item, in the text).
 Run = dict[int, list[tuple[str, str]]]
 
 
-class Tokens(dict):
-    """Code of each raw token: its number in ``words`` (0: none) and flags."""
+def word_number(low: str, bits: int) -> int:
+    """A number of at most ``bits`` bits for a lower-case word."""
+    return xxhash.xxh3_64_intdigest(low.encode()) & (1 << bits) - 1
+
 
-    def __init__(self, words: dict[str, int]):
-        super().__init__()
-        self.words = words
+class Tokens(dict):
+    """Code of each raw token: the number of its word and flags."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > KEPT_TOKENS:
@@ -57,7 +66,7 @@ class Tokens(dict):
             | IS_UNIT * (low in UNITS)
             | IS_CAPITAL * token[0].isupper()
         )
-        code = self[token] = self.words.get(low, 0) << FLAGS | flags
+        code = self[token] = (word_number(low, 58) | FIRST_WORD) << FLAGS | flags
         return code
 
     def read(self, text: str) -> tuple[list[str], np.ndarray]:
@@ -84,8 +93,8 @@ class Tokens(dict):
 
 
 def window_hashes(readings: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows that hold a plain word and no unknown
-    one, in each reading that differs from the one before."""
+    """Starts and hashes of the windows that hold a plain word, in each reading
+    that differs from the one before."""
     n = readings.shape[1] - size + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -96,7 +105,7 @@ def window_hashes(readings: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
     starts, found = [], []
     for i, symbols in enumerate(readings):
-        wanted = (count(symbols > 0) == size) & (count(symbols >= FIRST_WORD) > 0)
+        wanted = count(symbols >= FIRST_WORD) > 0
         if i:
             wanted &= count(symbols != readings[i - 1]) > 0
         at = np.flatnonzero(wanted)
@@ -109,83 +118,35 @@ def window_hashes(readings: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(starts), np.concatenate(found)
 
 
-class BenchmarkIndex:
-    """Template windows of benchmark items, for lookups inside a task."""
-
-    def __init__(self, items: list[tuple[int | None, str | None]], window: int):
-        self.window, self.ids, self.texts = window, [i for i, _ in items], [t for _, t in items]
-        words: dict[str, int] = {}
-        for _, text in items:
-            for token in TOKEN.findall(text or ""):
-                words.setdefault(token.lower(), FIRST_WORD + len(words))
-        self.words = words
-        tokens = Tokens(words)
-        self.raw, self.slots, self.kinds, self.total = [], [], [], []
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k, (_, text) in enumerate(items):
-            raw, readings = tokens.read(text or "")
-            template = readings[-1]
-            self.raw.append(raw)
-            self.slots.append((template < FIRST_WORD).tolist())
-            self.kinds.append(set(template[template < FIRST_WORD].tolist()))
-            found = set()
-            for at, h in zip(*(x.tolist() for x in window_hashes(readings, window))):
-                if (k, at) not in self.places[h]:
-                    self.places[h].append((k, at))
-                found.add(at)
-            self.total.append(len(found))
-        self.hashes = np.array(sorted(self.places), dtype=np.uint64)
-
-    def leaks(self, tokens: Tokens, text: str | None, threshold: float) -> tuple[list[int | None], float]:
-        """Items of which at least ``threshold`` of the windows stand in the
-        text with consistent values, and the largest share."""
-        raw, readings = tokens.read(text or "")
-        met: dict[int, set[tuple[int, int]]] = defaultdict(set)
-        at, hashes = window_hashes(readings, self.window)
-        near = np.searchsorted(self.hashes, hashes).clip(max=max(0, len(self.hashes) - 1))
-        for i in np.flatnonzero(self.hashes[near] == hashes).tolist() if len(self.hashes) else ():
-            for k, q in self.places[int(hashes[i])]:
-                met[k].add((q, int(at[i])))
-        found, most = [], 0.0
-        for k, pairs in met.items():
-            if len({q for q, _ in pairs}) >= threshold * self.total[k]:
-                share = self._consistent(k, pairs, raw, threshold) / self.total[k]
-                if share >= threshold:
-                    found.append(self.ids[k])
-                    most = max(most, share)
-        return sorted(found, key=lambda i: (i is None, i)), most
-
-    def _consistent(self, k: int, pairs: set[tuple[int, int]], raw: list[str], threshold: float) -> int:
-        """Most windows of item ``k`` whose values follow one replacement for each.
-
-        Windows at one distance from their places in the item are a run.  Each
-        run long enough to be the longest of a leak chooses values of its own;
-        the other runs may then add windows that agree with them, so that a
-        question with something put in between is still whole.
-        """
-        ours, slots = self.raw[k], self.slots[k]
-        runs: dict[int, Run] = defaultdict(dict)
-        places: dict[int, list[int]] = defaultdict(list)
-        for q, p in pairs:
-            runs[p - q][q] = [(ours[q + i].lower(), raw[p + i].lower()) for i in range(self.window) if slots[q + i]]
-            places[q].append(p - q)
-        breaks = int((1 - threshold) * self.total[k] / max(1, self.window - 1))
-        least = threshold * self.total[k] / (breaks + 1)
-        most = 0
-        for i, shift in enumerate(sorted(runs, key=lambda d: (-len(runs[d]), d))):
-            if most == len(places) or i and len(runs[shift]) < least:
-                break
-            chosen, met = _agreeing(runs[shift], {})
-            rest: dict[int, Run] = defaultdict(dict)
-            for q in places.keys() - met:
-                for d in places[q]:
-                    if all(chosen.get(m, t) == t for m, t in runs[d][q]):
-                        rest[d][q] = runs[d][q]
-            for d in sorted(rest, key=lambda d: (-len(rest[d]), abs(d - shift), d)):
-                chosen, more = _agreeing({q: values for q, values in rest[d].items() if q not in met}, chosen)
-                met |= more
-            most = max(most, len(met))
-        return most
+def consistent_windows(runs: dict[int, Run], total: int, window: int, threshold: float) -> int:
+    """Most windows of an item whose values follow one replacement for each.
+
+    ``runs`` has the matching windows by their distance from their places in
+    the item.  Each run long enough to be the longest of a leak chooses values
+    of its own; the other runs may then add windows that agree with them, so
+    that a question with something put in between is still whole.
+    """
+    places: dict[int, list[int]] = defaultdict(list)
+    for d, run in runs.items():
+        for q in run:
+            places[q].append(d)
+    breaks = int((1 - threshold) * total / max(1, window - 1))
+    least = threshold * total / (breaks + 1)
+    most = 0
+    for i, shift in enumerate(sorted(runs, key=lambda d: (-len(runs[d]), d))):
+        if most == len(places) or i and len(runs[shift]) < least:
+            break
+        chosen, met = _agreeing(runs[shift], {})
+        rest: dict[int, Run] = defaultdict(dict)
+        for q in places.keys() - met:
+            for d in places[q]:
+                if all(chosen.get(m, t) == t for m, t in runs[d][q]):
+                    rest[d][q] = runs[d][q]
+        for d in sorted(rest, key=lambda d: (-len(rest[d]), abs(d - shift), d)):
+            chosen, more = _agreeing({q: values for q, values in rest[d].items() if q not in met}, chosen)
+            met |= more
+        most = max(most, len(met))
+    return most
 
 
 def _agreeing(run: Run, chosen: dict[str, str]) -> tuple[dict[str, str], set[int]]:
@@ -200,6 +161,18 @@ def _agreeing(run: Run, chosen: dict[str, str]) -> tuple[dict[str, str], set[int
     return chosen, {q for q, values in run.items() if all(chosen.get(m) == t for m, t in values)}
 
 
+@dataclass
+class Filter:
+    """What a text must have to hold a leak: bitmaps of the benchmark's pairs of
+    neighbouring words and of its windows, the shortest stretch that a leak
+    leaves, and the kinds of placeholders in use."""
+
+    pairs: bytes
+    windows: bytes
+    needed: int
+    kinds: frozenset[int]
+
+
 class Stretches:
     """Tells quickly whether a text can hold a leak at all.
 
@@ -210,25 +183,18 @@ class Stretches:
     without spaces, whose sentences are one token here, are not passed over.
     """
 
-    BITS = 24
     #: Flags beside a word number: goes with any neighbour; does so after a number.
     ANY, MAYBE = 1, 2
     #: Places of the number of words in a token, and of the word number, beside the flags.
     LENGTH, WORD = 2, 24
     MARKS = ".,;:!?\"'()[]"
 
-    def __init__(self, index: BenchmarkIndex, threshold: float):
-        self.words, self.codes = index.words, {}
-        self.slots = set().union(*index.kinds)
-        self.pairs = np.zeros(1 << self.BITS, dtype=bool)
-        needed = []
-        for text in index.texts:
-            codes, _, lengths = self._read((text or "").split())
-            self.pairs[self._pair(codes)] = True
-            n = int(lengths.sum())
-            breaks = int((1 - threshold) * n / (index.window - 1))
-            needed.append(int(threshold * n / (breaks + 1)) - 1)
-        self.needed = max(2, min([n for n in needed if n > 0], default=2))
+    def __init__(self, known: Filter | None = None):
+        self.codes: dict[str, int] = {}
+        self.slots = known.kinds if known else frozenset()
+        if known:
+            self.needed = known.needed
+            self.known = np.unpackbits(np.frombuffer(known.pairs, np.uint8), bitorder="little").view(bool)
 
     def _code(self, token: str) -> int:
         bare = token.strip(self.MARKS)
@@ -241,7 +207,7 @@ class Stretches:
                 return 1 << self.LENGTH | self.ANY * (NUMBER in self.slots)
         low = bare.lower()
         name = NAME in self.slots and bare[0].isupper()
-        return self.words.get(low, 0) << self.WORD | 1 << self.LENGTH | self.ANY * name | self.MAYBE * (low in UNITS)
+        return (word_number(low, 38) | 1) << self.WORD | 1 << self.LENGTH | self.ANY * name | self.MAYBE * (low in UNITS)
 
     def _read(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers, which tokens go with any neighbour, and how many words each holds."""
@@ -259,60 +225,196 @@ class Stretches:
 
     def _pair(self, codes: np.ndarray) -> np.ndarray:
         mixed = codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77
-        return (mixed ^ mixed >> 15) & ((1 << self.BITS) - 1)
-
-    def possible(self, text: str | None) -> bool:
-        codes, free, lengths = self._read((text or "").split())
+        return (mixed ^ mixed >> 15) & ((1 << PAIR_BITS) - 1)
+
+    def of_item(self, text: str, window: int, threshold: float) -> tuple[list[int], int]:
+        """Places of the item's word pairs in the bitmap, and the words of the
+        shortest stretch that a leak of it leaves."""
+        codes, _, lengths = self._read(text.split())
+        n = int(lengths.sum())
+        breaks = int((1 - threshold) * n / max(1, window - 1))
+        return self._pair(codes).tolist(), int(threshold * n / (breaks + 1)) - 1
+
+    def possible(self, text: str) -> bool:
+        codes, free, lengths = self._read(text.split())
         if lengths.sum() <= self.needed:
             return False
-        met = self.pairs[self._pair(codes)] & (codes[:-1] > 0) & (codes[1:] > 0)
+        met = self.known[self._pair(codes)] & (codes[:-1] > 0) & (codes[1:] > 0)
         met |= free[:-1] | free[1:]
         starts = np.concatenate([[0], np.flatnonzero(~met) + 1])
         return int(np.add.reduceat(lengths, starts).max()) > self.needed
 
 
-def mark_leaks(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, window: int = 5, block_items: int = 20_000
-) -> DataFrame:
-    """``docs`` with ``leaked_items`` (sorted ``item_id`` values) and
-    ``leak_score`` (largest share of an item's windows found, or 0).
+WINDOWS = "array<struct<hash:bigint,at:int,words:array<string>>>"
 
-    The benchmark is read in blocks of ``block_items`` rows, each held by the
-    tasks of one pass over the documents, so its size does not matter.  Null
-    and empty texts leak nothing.  An item needs ``window`` tokens, with a
-    plain word among them, to be found.  Items that repeat are all named.
-    """
-    rows = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator())
-    names = {"leaked_items": "array<bigint>", "leak_score": "double"}
-    marked = add_columns(docs, ["text"], names, _nothing)
-    first = True
-    while items := list(islice(rows, block_items)):
-        index = BenchmarkIndex(items, window)
-        source = docs if first else marked.withColumnsRenamed({"leaked_items": "_items", "leak_score": "_score"})
-        marked = add_columns(source, ["text"], names, _marker(index, threshold))
-        if not first:
-            marked = marked.withColumns({
-                "leaked_items": F.array_sort(F.concat("_items", "leaked_items")),
-                "leak_score": F.greatest("_score", "leak_score"),
-            }).drop("_items", "_score")
-        first = False
-    return marked
-
-
-def _nothing(text: pa.Array) -> list[pa.Array]:
-    return [pa.array([[]] * len(text), pa.list_(pa.int64())), pa.array([0.0] * len(text), pa.float64())]
-
-
-def _marker(index: BenchmarkIndex, threshold: float):
-    made: list = []
+
+def _windows_of(raw: list[str], at: np.ndarray, hashes: np.ndarray, size: int) -> list[dict]:
+    return [
+        {"hash": h, "at": i, "words": [t.lower() for t in raw[i : i + size]]}
+        for i, h in zip(at.tolist(), hashes.view(np.int64).tolist())
+    ]
+
+
+def template_items(benchmark: DataFrame, threshold: float, window: int) -> DataFrame:
+    """One row for each benchmark row: its number of windows (``total``), the windows,
+    which of its tokens are placeholders, and what the filter needs of it."""
+    fields = {
+        "total": "int", "windows": WINDOWS, "slots": "array<boolean>", "kinds": "array<int>", "pairs": "array<int>", "needed": "int",
+    }
+    added = T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields.items()))
 
     def compute(text: pa.Array) -> list[pa.Array]:
-        if not made:  # once a task
-            made.extend([Tokens(index.words), Stretches(index, threshold)])
-        tokens, stretches = made
-        found = [
-            index.leaks(tokens, t, threshold) if stretches.possible(t) else ([], 0.0) for t in text.to_pylist()
-        ]
-        return [pa.array([f[0] for f in found], pa.list_(pa.int64())), pa.array([f[1] for f in found], pa.float64())]
-
-    return compute
+        tokens, stretches, rows = Tokens(), Stretches(), []
+        for t in text.to_pylist():
+            raw, readings = tokens.read(t or "")
+            at, hashes = window_hashes(readings, window)
+            template = readings[-1]
+            slots = template < FIRST_WORD
+            pairs, needed = stretches.of_item(t or "", window, threshold)
+            rows.append((
+                len(set(at.tolist())), _windows_of(raw, at, hashes, window), slots.tolist(), sorted(set(template[slots].tolist())), pairs, needed,
+            ))
+        return [pa.array([r[i] for r in rows], _arrow(f.dataType)) for i, f in enumerate(added)]
+
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    return add_columns(items, ["text"], fields, compute).drop("text").withColumn("item", F.monotonically_increasing_id())
+
+
+def _arrow(kind: T.DataType) -> pa.DataType:
+    if isinstance(kind, T.ArrayType):
+        return pa.list_(_arrow(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return pa.struct([(f.name, _arrow(f.dataType)) for f in kind])
+    return {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}[kind.simpleString()]
+
+
+def _bitmap(places: DataFrame, place: Column, bits: int) -> bytes:
+    """A bitmap with the given places set: 2**bits bits, whatever the number of rows."""
+    found = (
+        places.select((place + 1).cast("long").alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("part"))
+    )
+    whole = bytearray(1 << bits - 3)
+    for row in found.toLocalIterator():
+        start = (row["bucket"] - 1) * len(row["part"])
+        whole[start : start + len(row["part"])] = row["part"]
+    return bytes(whole)
+
+
+def _filter_for(items: DataFrame) -> Filter:
+    able = items.where(F.col("total") > 0)
+    pairs = _bitmap(able.select(F.explode("pairs").alias("pair")), F.col("pair"), PAIR_BITS)
+    top = F.shiftrightunsigned("hash", 64 - WINDOW_BITS)
+    windows = _bitmap(able.select(F.explode("windows.hash").alias("hash")), top, WINDOW_BITS)
+    needed = able.where(F.col("needed") > 0).agg(F.min("needed")).first()[0]
+    kinds = able.select(F.explode("kinds").alias("kind")).distinct().collect()  # three at most
+    return Filter(pairs, windows, max(2, needed or 2), frozenset(r["kind"] for r in kinds))
+
+
+def _suspects(docs: DataFrame, known: Filter, window: int) -> DataFrame:
+    """The rows of ``docs`` that may hold a leak, with those of their windows
+    that some item may have (``_windows``)."""
+    at = docs.columns.index("text")
+    schema = T.StructType([*docs.schema, *T.StructType.fromDDL(f"_windows {WINDOWS}")])
+
+    def run(batches):
+        tokens, stretches = Tokens(), Stretches(known)
+        bits = np.frombuffer(known.windows, np.uint8)
+        for batch in batches:
+            kept, found = [], []
+            for i, text in enumerate(batch.column(at).to_pylist()):
+                if text and stretches.possible(text):
+                    raw, readings = tokens.read(text)
+                    starts, hashes = window_hashes(readings, window)
+                    top = hashes >> np.uint64(64 - WINDOW_BITS)
+                    met = (bits[top >> np.uint64(3)] >> (top & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    if met.any():
+                        kept.append(i)
+                        found.append(_windows_of(raw, starts[met], hashes[met], window))
+            if kept:
+                rows = batch.take(pa.array(kept))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, _arrow(schema["_windows"].dataType))], names=schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
+def _candidates(met: DataFrame, windows: DataFrame, threshold: float) -> DataFrame:
+    """(_row, item) pairs that share one of the item's rarest windows.
+
+    A leak lacks at most a part of its item's windows, so it has one of any
+    few more than that part; windows that many items have need no join.
+    """
+    held = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    places = windows.join(held, "hash").groupBy("item", "total", "at").agg(F.max("n").alias("n"), F.collect_set("hash").alias("hashes"))
+    rarest = Window.partitionBy("item").orderBy("n", "at")
+    lacking = F.col("total") - F.ceil(F.col("total") * threshold)
+    rare = places.withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= lacking + 1)
+    keys = rare.select("item", F.explode("hashes").alias("hash")).distinct()
+    return met.select("_row", "hash").distinct().join(keys, "hash").select("_row", "item").distinct()
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, window: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold benchmark items, with ``leaked_items`` (sorted
+    ``item_id`` values) and ``leak_score`` (largest share of an item's windows found).
+
+    An item is found where at least ``threshold`` of its windows stand in the
+    text with consistent values.  Null and empty texts leak nothing.  An item
+    needs ``window`` tokens, with a plain word among them, to be found.  Items
+    that repeat are all named, those without an id as null.  Repeated
+    documents are judged each.
+    """
+    scratch = Scratch(docs.sparkSession)
+    items = scratch.store(template_items(benchmark, threshold, window))
+    docs = without(docs, "leaked_items", "leak_score")
+    suspects = scratch.store(_suspects(docs, _filter_for(items), window).withColumn("_row", F.monotonically_increasing_id()))
+    windows = items.select("item", "total", F.explode("windows").alias("w")).select("item", "total", "w.hash", "w.at")
+    met = suspects.select("_row", F.explode("_windows").alias("w")).select("_row", "w.hash", F.col("w.at").alias("stands"), "w.words")
+    pairs = scratch.store(_candidates(met, windows, threshold))
+    matches = (
+        pairs.join(windows, "item")
+        .join(met, ["_row", "hash"])
+        .groupBy("_row", "item")
+        .agg(F.collect_set(F.struct("at", "stands", "words")).alias("matches"))
+        .join(items.select("item", "item_id", "total", "slots", "windows"), "item")
+        .where(F.size(F.array_distinct("matches.at")) >= F.col("total") * threshold)
+    )
+
+    def compute(matches: pa.Array, total: pa.Array, slots: pa.Array, windows: pa.Array) -> list[pa.Array]:
+        shares = []
+        for found, n, free, own in zip(*(c.to_pylist() for c in (matches, total, slots, windows))):
+            ours = {w["at"]: w["words"] for w in own}
+            runs: dict[int, Run] = defaultdict(dict)
+            for m in found:
+                q = m["at"]
+                runs[m["stands"] - q][q] = [v for v, slot in zip(zip(ours[q], m["words"]), free[q:]) if slot]
+            shares.append(consistent_windows(runs, n, window, threshold) / n)
+        return [pa.array(shares, pa.float64())]
+
+    judged = add_columns(matches, ["matches", "total", "slots", "windows"], {"share": "double"}, compute)
+    leaks = (
+        judged.where(F.col("share") >= threshold)
+        .groupBy("_row")
+        .agg(F.collect_list(F.struct("item_id")).alias("found"), F.max("share").alias("leak_score"))
+        .select("_row", F.array_sort("found.item_id").alias("leaked_items"), "leak_score")
+    )
+    return suspects.drop("_windows").join(leaks, "_row").drop("_row")
+
+
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, window: int = 5) -> DataFrame:
+    """All rows of ``docs`` with the columns of ``find_leaks``; those that hold no
+    item have an empty list and 0.
+
+    Leaks are joined by the digest of the text.  Spark broadcasts them while
+    they are few, and else shuffles the documents once.
+    """
+    texts = Scratch(docs.sparkSession).store(
+        find_leaks(docs.select("text"), benchmark, threshold, window)
+        .select(F.sha2("text", 256).alias("_digest"), "leaked_items", "leak_score")
+        .dropDuplicates(["_digest"])
+    )
+    marked = without(docs, "leaked_items", "leak_score").withColumn("_digest", F.sha2("text", 256)).join(texts, "_digest", "left")
+    nothing = F.array().cast("array<bigint>")
+    return marked.drop("_digest").withColumns({
+        "leaked_items": F.coalesce("leaked_items", nothing), "leak_score": F.coalesce("leak_score", F.lit(0.0)),
+    })
