@@ -4,7 +4,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from vendorlens.llm.line_runs import drop_shared_lines
+from vendorlens.llm.line_runs import drop_shared_lines, not_in
+from vendorlens.llm.tasks import Scratch, sorted_scans
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -66,3 +67,18 @@ def test_empty_table_clashing_columns_and_missing_ids(documents):
     out = drop_shared_lines(docs)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_lines", "n_dropped"]
     assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == [(0, ""), (1, ""), (2, LONG), (2, LONG)]
+
+
+def test_runs_are_merged_as_they_lie(spark):
+    """A batch meets a stored run without a shuffle or a sort of either."""
+    scratch = Scratch(spark)
+    numbers = lambda *span: spark.range(*span).select(F.md5(F.col("id").cast("string")).cast("binary").alias("digest"))
+    batch, run = (scratch.store_sorted(numbers(*span), "digest") for span in ((0, 3000), (1000, 5000)))
+    with sorted_scans(spark):
+        fresh = not_in(batch, run)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert fresh.count() == 1000
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
+    tables = [batch.stored_as, run.stored_as]
+    scratch.drop(batch, run)
+    assert not any(spark.catalog.tableExists(t) for t in tables)

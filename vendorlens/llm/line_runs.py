@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorlens.llm.tasks import Scratch, add_columns, texts_as_bytes, without
+from vendorlens.llm.tasks import Scratch, add_columns, sorted_scans, texts_as_bytes, without
 
 SPACE = b" \t\n\x0b\x0c\r"
 
@@ -46,16 +46,15 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         batch = lines.groupBy("digest").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        batch = fresh = self.scratch.store_sorted(batch, "digest")
         if runs := self.runs():
-            batch = self.scratch.store(batch)
-            held = _together(runs).select("digest")
-            self.repeats.append(self.scratch.store(batch.join(held, "digest", "left_semi")))
-            fresh = batch.join(held, "digest", "left_anti")
-        else:
-            fresh = batch
-        self._put(0, self.scratch.store(fresh.sortWithinPartitions("digest")))
-        if runs:
+            with sorted_scans(self.spark):
+                for run in runs:
+                    fresh = not_in(fresh, run)
+                fresh = self.scratch.store_sorted(fresh, "digest")
+                self.repeats.append(self.scratch.store_sorted(not_in(batch, fresh), "digest"))
             self.scratch.drop(batch)
+        self._put(0, fresh)
 
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
@@ -63,14 +62,13 @@ class LineRuns:
         self.levels[level].append(run)
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
-            merged = _together(full).repartitionByRange("digest").sortWithinPartitions("digest")
-            self._put(level + 1, self.scratch.store(merged))
+            self._put(level + 1, self.scratch.store_sorted(self.scratch.together(*full), "digest"))
             self.scratch.drop(*full)
 
     def frequent(self, min_docs: int) -> DataFrame:
         """(digest, last_doc) of the lines that at least ``min_docs`` documents hold."""
         return (
-            _together(self.runs() + self.repeats)
+            self.scratch.together(*self.runs(), *self.repeats)
             .groupBy("digest")
             .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
             .where(F.col("n_docs") >= min_docs)
@@ -78,11 +76,13 @@ class LineRuns:
         )
 
 
-def _together(tables: list[DataFrame]) -> DataFrame:
-    whole = tables[0]
-    for table in tables[1:]:
-        whole = whole.unionByName(table)
-    return whole
+    def drop(self) -> None:
+        self.scratch.drop(*self.runs(), *self.repeats)
+
+
+def not_in(batch: DataFrame, run: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose digest ``run`` lacks, by merging the two in their order."""
+    return batch.join(run.select("digest").hint("merge"), "digest", "left_anti")
 
 
 def digests_of(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -121,6 +121,7 @@ def drop_shared_lines(
     for i in range(batches):
         runs.add(lines.where(F.col("part") == i).drop("part"))
     frequent = scratch.store(runs.frequent(min_docs))
+    runs.drop()
     doomed = (
         lines.join(frequent, "digest")
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +36,50 @@ class Scratch:
         stored.stored_at = path
         return stored
 
+    def store_sorted(self, df: DataFrame, key: str) -> DataFrame:
+        """Like ``store``, in one sorted file for each partition of a shuffle by
+        ``key``.  Joins on ``key`` inside ``sorted_scans`` then read the rows as
+        they lie, without a shuffle or a sort.  Needs a catalog entry, which
+        ``drop`` removes."""
+        self._count += 1
+        path = f"{self.folder}/{self._count}"
+        name = f"text_{uuid.uuid4().hex}"
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(parts, key).write.bucketBy(parts, key).sortBy(key)
+        writer.format("parquet").option("path", path).saveAsTable(name)
+        self._made.add(path)
+        stored = self.spark.table(name)
+        stored.stored_at, stored.stored_as = path, name
+        return stored
+
+    def together(self, *tables: DataFrame) -> DataFrame:
+        """All rows of stored tables with the same columns, in one scan."""
+        return self.spark.read.schema(tables[0].schema).parquet(*[t.stored_at for t in tables])
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that this object stored and that no later step reads."""
         for table in tables:
             path = getattr(table, "stored_at", None)
             if path in self._made:
+                if name := getattr(table, "stored_as", None):
+                    self.spark.sql(f"DROP TABLE IF EXISTS {name}")
                 target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
                 self._made.discard(path)
 
 
+@contextmanager
+def sorted_scans(spark: SparkSession):
+    """Let Spark rely on the order in which ``store_sorted`` wrote its files."""
+    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns named like ``names`` in any case."""
     taken = {n.lower() for n in names}
