@@ -49,5 +49,32 @@ def test_join_finds_every_block(documents):
         assert {n.start: round(n.share * 10) for n in r.notices} == {k: n for k, n in want.items() if n >= 8}
 
 
+def test_whole_license_texts_are_templates(documents):
+    """A long template is found in longer blocks, next to a short one."""
+    import random
+
+    draw = random.Random(4)
+    license_text = [f"clause{i}" for i in range(150)]  # made up for the test
+    templates = {"long": " ".join(license_text), "short": "one two three four five"}
+    rows = []
+    for i in range(60):
+        kept = [w if draw.random() < draw.choice((0.7, 0.95)) else "changed" for w in license_text]
+        filler = ["filler"] * draw.randint(0, 700)
+        rows.append((i, " ".join(filler + kept + ["one", "two", "three", "four"][: i % 5] + filler)))
+    out = scan_licenses(documents(rows), {"no such phrase": "none"}, templates, 0.8, 64).collect()
+    texts, labels = dict(rows), set()
+    for r in out:
+        words, want = texts[r.doc_id].split(), {}
+        for label, size in (("long", 512), ("short", 64)):
+            template = set(templates[label].split())
+            for k in range(0, len(words), size // 2):
+                share = len(set(words[k : k + size]) & template) / len(template)
+                if share >= 0.8:
+                    want[label, k] = share
+        assert {(n.label, n.start): n.share for n in r.notices} == want
+        labels |= {n.label for n in r.notices}
+    assert labels == {"long", "short"}
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).count() == 0

@@ -70,15 +70,15 @@ def scan_licenses(
     word of the block and share of the template's words in it) and ``score``.
 
     Blocks are ``block_words`` long and overlap by half, so a notice of up to
-    half a block lies whole in one of them.  ``score`` is 1 where a phrase
+    half a block lies whole in one of them.  For longer templates, such as whole
+    license texts, the length is doubled until that holds.  ``score`` is 1 where a phrase
     stands, else the largest share, else 0.  Null and empty texts have no words
     and no findings; repeated rows are judged each; an empty table gives an
     empty table.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
     sets = {label: sorted(set(text.split())) for label, text in templates.items()}
-    if 2 * max(len(text.split()) for text in templates.values()) > block_words:
-        raise ValueError("a template is longer than half a block")
+    sizes = {label: _block_size(len(text.split()), block_words) for label, text in templates.items()}
     scratch = Scratch(docs.sparkSession)
     vocabulary = sorted(set().union(*sets.values()))
     needed = {label: math.ceil(threshold * len(s)) for label, s in sets.items()}
@@ -109,21 +109,20 @@ def scan_licenses(
     for label, s in sets.items():
         ranked = sorted(s, key=order.index)
         for i, word in enumerate(ranked[: len(s) - needed[label] + 1]):
-            prefixes.append((word, label, i, len(s), needed[label], ranked))
+            prefixes.append((word, sizes[label], label, i, len(s), needed[label], ranked))
     keys = docs.sparkSession.createDataFrame(
-        prefixes, "word string, label string, at int, total int, needed int, ranked array<string>"
+        prefixes, "word string, size int, label string, at int, total int, needed int, ranked array<string>"
     )
-    step = block_words // 2
     blocks = (
         rows.where(F.col("words").isNotNull())
-        .select("row", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step))).alias("start"))
-        .select("row", "start", F.array_intersect(_strings(order), F.slice("words", F.col("start") + 1, block_words)).alias("block"))
+        .select("row", "words", F.inline(F.concat(*[_starts(F.col("words"), size) for size in sorted(set(sizes.values()))])))
+        .select("row", "start", "size", F.array_intersect(_strings(order), F.slice("words", F.col("start") + 1, F.col("size"))).alias("block"))
     )
     can_reach = F.least(F.col("total") - F.col("at"), F.size("block") - F.col("place")) >= F.col("needed")
     shared = F.size(F.array_intersect("ranked", "block"))
     notices = (
-        blocks.select("row", "start", "block", F.posexplode("block").alias("place", "word"))
-        .join(F.broadcast(keys), "word")  # a few rows for each template
+        blocks.select("row", "start", "size", "block", F.posexplode("block").alias("place", "word"))
+        .join(F.broadcast(keys), ["word", "size"])  # a few rows for each template
         .where(can_reach)
         .where(shared >= F.col("needed"))
         .select("row", F.struct("label", "start", (shared / F.col("total")).alias("share")).alias("notice"))
@@ -137,5 +136,17 @@ def scan_licenses(
     return result.select("doc_id", "n_words", "places", "notices", score.alias("score"))
 
 
+def _block_size(template_words: int, block_words: int) -> int:
+    while 2 * template_words > block_words:
+        block_words *= 2
+    return block_words
+
+
+def _starts(words: Column, size: int) -> Column:
+    """Where blocks of ``size`` words start that overlap by half."""
+    starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(size // 2))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(size).alias("size")))
+
+
 def _labelled(places: Column, label: str) -> Column:
     return F.transform(places, lambda i: F.struct(F.lit(label).alias("label"), i.cast("long").alias("start")))
