@@ -189,3 +189,17 @@ def test_daily_totals_merge_late_rows_into_their_own_day(spark):
     assert got[(d1, 7)] == (2, 2, 4.0, Decimal("0.10"))
     assert got[(d2, 7)][0:3] == (1, 2, 4.0) and got[(d2, 7)][3] is None
     assert got[(d2, 8)][0] == 1 and got[(d3, 7)][1] == 5 and len(got) == 4
+
+
+def test_batches_neither_load_nor_save_the_groups_they_do_not_touch(spark):
+    landing, base = _folder(), _folder()
+    schema = "VendorNumber bigint, PONumber bigint, Freight decimal(15,2)"
+    table = "freight_" + uuid.uuid4().hex[:8]
+    for i, (vendor, freight) in enumerate([(1, 5), (2, 7), (1, 8)]):
+        line = spark.createDataFrame([(vendor, i, Decimal(freight))], schema)
+        line.write.parquet(f"{landing}/w{i}")
+        totals = st.streaming_freight_totals(st.read_stream(spark, f"{landing}/*", schema))
+        st.maintain_table(totals, table, f"{base}/tables", f"{base}/ckpt", st.FREIGHT_KEYS)
+    assert {r.VendorNumber: r.FreightCost for r in spark.table(table).collect()} == {1: 13, 2: 7}
+    assert [r.FreightCost for r in spark.read.parquet(f"{base}/tables/{table}/batch=2").collect()] == [8]
+    assert not os.path.exists(f"{base}/ckpt/state")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorlens.sources.storage import write_table
-from vendorlens.streaming.summaries import maintain_table
+from vendorlens.streaming.summaries import Totals, maintain_table
 
 ORDER_DAY = ["VendorNumber", "PODate"]
 GAP = ["VendorNumber", "silent_since"]
@@ -59,6 +59,9 @@ def watch_vendors(
             write_table(new, raised, root, mode="append")
         new.unpersist()
 
-    days = purchase_stream.groupBy(*ORDER_DAY).agg(F.count("*").alias("lines"))
+    def order_days(purchases: DataFrame) -> DataFrame:
+        return purchases.groupBy(*ORDER_DAY).agg(F.count("*").alias("lines"))
+
+    days = Totals(purchase_stream.select(*ORDER_DAY), order_days)
     query = maintain_table(days, table, root, checkpoint, ORDER_DAY, until_done, after_batch=raise_alerts)
     return silent_vendors(spark.table(table), longest) if until_done else query

@@ -1,28 +1,29 @@
 """Structured Streaming versions of the summary jobs.
 
 Inputs are folders that receive new files over time (Parquet or CSV, with
-a declared schema).  Each job is a streaming aggregation whose running
-totals live in Spark's state store; the checkpoint folder records which
-files each micro-batch consumed and the state after it, so a restarted job
-resumes exactly where it stopped and never counts a file twice.
-
-After every micro-batch the groups it changed are stored with their new
-totals (``foreachBatch``), and the job's result is the newest row of each
-group.  A replayed batch stores the same rows again, so the result is exact
-after each batch and after restarts.  The state holds one row per group
-(vendor and brand, vendor, or vendor and day), never the input lines.
-
-No watermark is set: late lines must update their own day or group, so
-state is kept for every key that has been seen.
+a declared schema).  The checkpoint folder records which files each
+micro-batch consumed, so a restarted job resumes exactly where it stopped
+and never counts a file twice.
+
+Every micro-batch is summed up by itself and stored (``foreachBatch``): one
+row per group that it has lines of (vendor and brand, vendor, or vendor and
+day).  The job's result adds up the stored batches.  A replayed batch stores
+the same rows again and counts once, so the result is exact after each batch
+and after restarts, and late lines count in their own day or group.
+
+The totals are sums, which can be added up later, so no batch has to load and
+save the groups that it does not touch, as a stateful aggregation does.
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vendorlens.operators import summary as sm
 from vendorlens.sources.storage import write_table
@@ -62,7 +63,10 @@ def read_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of the files arriving under ``path`` (a folder or glob),
-    read oldest first with the declared ``schema``."""
+    read oldest first with the declared ``schema``.
+
+    A batch takes all files present, unless ``files_per_batch`` limits it; few
+    files at a time leave most of a cluster idle."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("quote", '"').option("escape", '"')
@@ -73,23 +77,37 @@ def read_stream(
     return reader.load(path)
 
 
+@dataclass(frozen=True)
+class Totals:
+    """A stream of lines and how some of them are summed up per group.
+
+    All values of ``of`` are sums or counts, so those of two batches add up.
+    """
+
+    lines: DataFrame
+    of: Callable[[DataFrame], DataFrame]
+
+
 #: Every so many batches all groups are stored, so reading need not go back further.
 WHOLE_EVERY = 20
 
 
-def _newest(path: str, columns: list[str], keys: list[str], last: int) -> str:
-    """SQL for the newest row of each group in the stored batches up to ``last``."""
+def _added_up(path: str, schema: StructType, keys: list[str], last: int) -> str:
+    """SQL for the totals of each group over the stored batches up to ``last``."""
     whole = (last + 1) // WHOLE_EVERY * WHOLE_EVERY - 1
     by = ", ".join(f"`{k}`" for k in keys)
-    values = ", ".join(f"`{c}`" for c in columns if c not in keys)
+    values = {f"`{f.name}`": f.dataType.simpleString() for f in schema if f.name not in keys}
+    # A batch that ran again has stored equal rows twice.
+    once = ", ".join(f"max({v}) AS {v}" for v in values)
+    sums = ", ".join(f"CAST(sum({v}) AS {kind}) AS {v}" for v, kind in values.items())
     return (
-        f"SELECT {by}, newest.* FROM (SELECT {by}, max_by(struct({values}), batch) AS newest "
-        f"FROM parquet.`{path}` WHERE batch BETWEEN {whole} AND {last} GROUP BY {by})"
+        f"SELECT {by}, {sums} FROM (SELECT {by}, {once} "
+        f"FROM parquet.`{path}` WHERE batch BETWEEN {whole} AND {last} GROUP BY {by}, batch) GROUP BY {by}"
     )
 
 
 def maintain_table(
-    aggregated: DataFrame,
+    totals: Totals,
     table: str,
     root: str,
     checkpoint: str,
@@ -98,15 +116,15 @@ def maintain_table(
     finish: Callable[[DataFrame], DataFrame] | None = None,
     after_batch: Callable[[], None] | None = None,
 ):
-    """Run a streaming aggregation and keep the view ``table`` equal to its
-    complete result after every micro-batch.
+    """Sum up a stream and keep the view ``table`` equal to the totals of all
+    its lines after every micro-batch.
 
-    A batch adds only the groups it changed, in a folder of its own below
+    A batch adds only the groups it changes, in a folder of its own below
     ``root``; nothing stored before is rewritten.  Every ``WHOLE_EVERY``-th
     batch adds all groups, and older folders are then no longer read.  The
     view moves on once a batch is stored, so readers never see half of one.
 
-    ``keys`` name a group in the stored rows.  ``finish`` turns changed groups
+    ``keys`` name a group in the stored rows.  ``finish`` turns a batch's groups
     into those rows, for steps that come after the sums.  ``after_batch`` runs
     when the view is current.  With ``until_done`` the job processes every
     file present and stops; otherwise it keeps running and the returned query
@@ -116,21 +134,19 @@ def maintain_table(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = finish(batch) if finish else batch
-        if (batch_id + 1) % WHOLE_EVERY == 0:
-            before = spark.sql(_newest(path, rows.columns, keys, batch_id - 1))
-            same = [F.col(f"before.{k}").eqNullSafe(F.col(f"changed.{k}")) for k in keys]
-            rows = rows.persist()
-            unchanged = before.alias("before").join(rows.alias("changed"), same, "left_anti")
-            unchanged.select(*rows.columns).unionByName(rows).write.mode("append").parquet(f"{path}/batch={batch_id}")
-            rows.unpersist()
-        else:
-            rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
-        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_newest(path, rows.columns, keys, batch_id)}")
+        rows = totals.of(batch)
+        rows = finish(rows) if finish else rows
+        schema = rows.schema
+        if batch_id and (batch_id + 1) % WHOLE_EVERY == 0:
+            both = spark.sql(_added_up(path, schema, keys, batch_id - 1)).unionByName(rows)
+            sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
+            rows = both.groupBy(*keys).agg(*sums)
+        rows.write.mode("append").parquet(f"{path}/batch={batch_id}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_added_up(path, schema, keys, batch_id)}")
         if after_batch:
             after_batch()
 
-    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = totals.lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     if until_done:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -138,25 +154,28 @@ def maintain_table(
     return writer.start()
 
 
-def streaming_sales_totals(sales_stream: DataFrame) -> DataFrame:
+def streaming_sales_totals(sales_stream: DataFrame) -> Totals:
     """Sales totals per vendor number and brand (as ``sales_summary``)."""
-    return sm.sales_summary(sales_stream)
+    used = sales_stream.select(*SALES_KEYS, "SalesQuantity", "SalesDollars", "SalesPrice", "ExciseTax")
+    return Totals(used, sm.sales_summary)
 
 
-def streaming_freight_totals(invoice_stream: DataFrame) -> DataFrame:
+def streaming_freight_totals(invoice_stream: DataFrame) -> Totals:
     """Freight per vendor (as ``freight_summary``)."""
-    return sm.freight_summary(invoice_stream)
+    return Totals(invoice_stream.select(*FREIGHT_KEYS, "Freight"), sm.freight_summary)
 
 
-def streaming_purchase_totals(purchase_stream: DataFrame) -> DataFrame:
+def streaming_purchase_totals(purchase_stream: DataFrame) -> Totals:
     """Totals of priced purchase lines; ``sm.purchase_summary_from_totals``
-    attaches the price list to those that a batch changed."""
-    return sm.purchase_line_totals(purchase_stream)
+    attaches the price list to those of a batch."""
+    used = purchase_stream.select(
+        "VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice", "Quantity", "Dollars"
+    )
+    return Totals(used, sm.purchase_line_totals)
 
 
-def streaming_daily_vendor_sales(sales_stream: DataFrame) -> DataFrame:
-    """Lines, units, dollars and excise tax per sales day and vendor."""
-    return sales_stream.groupBy(*DAILY_KEYS).agg(
+def _daily_vendor_sales(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("SalesQuantity").cast("bigint").alias("units"),
         F.sum("SalesDollars").cast("decimal(25,2)").alias("dollars"),
@@ -164,6 +183,12 @@ def streaming_daily_vendor_sales(sales_stream: DataFrame) -> DataFrame:
     )
 
 
+def streaming_daily_vendor_sales(sales_stream: DataFrame) -> Totals:
+    """Lines, units, dollars and excise tax per sales day and vendor."""
+    used = sales_stream.select(*DAILY_KEYS, "SalesQuantity", "SalesDollars", "ExciseTax")
+    return Totals(used, _daily_vendor_sales)
+
+
 _EMPTY = {
     "purchase": "VendorNumber bigint, VendorName string, Brand bigint, Description string, "
     "PurchasePrice decimal(10,2), ActualPrice decimal(10,2), Volume string, "
