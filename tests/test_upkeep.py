@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, sf_dir
+from vendorlens.operators import quality
 from vendorlens.operators import summary as sm
 from vendorlens.operators.trends import vendor_monthly_trend
 from vendorlens.plans import incremental
@@ -99,3 +100,15 @@ def test_months_without_purchases_count_as_zero(spark):
     sold = spark.sql("SELECT 1L VendorNo, to_date(d) SalesDate, CAST(v AS decimal(15,2)) SalesDollars FROM VALUES ('2025-02-03', 4), ('2025-06-01', 5) t(d, v)")
     rows = vendor_monthly_trend(bought, sold).orderBy("month").collect()
     assert [(r.month.month, r.purchase_change, r.sales_change) for r in rows] == [(1, None, None), (2, -10, 4), (3, 7, -4), (6, 0, 5)]
+
+
+@pytest.mark.parametrize("few", [0, 500_000])
+def test_only_rows_that_share_a_digest_are_compared_in_full(spark, monkeypatch, few):
+    monkeypatch.setattr(quality, "FEW_DIGESTS", few)
+    # Nulls do not count in the digest, so (1, null) and (null, 1) share one.
+    rows = [(1, None), (None, 1), (2, 3), (2, 3), (2, 3), (None, None), (None, None), (4, 5)]
+    tables = {"a": spark.createDataFrame(rows, "x long, y long"), "b": spark.createDataFrame([(4, 5)], "x long, y long")}
+    found = quality.repeated_rows(tables)
+    assert {tuple(r) for r in found["a"].collect()} == {(2, 3, 3), (None, None, 2)}
+    assert found["b"].isEmpty()
+    assert "LeftSemi" in found["a"]._jdf.queryExecution().optimizedPlan().toString()

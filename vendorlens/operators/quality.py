@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorlens.functions.expressions import DECIMAL_TEXT, strip_text
+from vendorlens.session import materialize
 
 
 def invalid_volume_rows(purchase_prices: DataFrame) -> DataFrame:
@@ -135,6 +136,31 @@ _VENDOR = {"purchases": "VendorNumber", "retail_sales": "VendorNo"}
 _DOLLARS = {"purchases": ("Dollars", "Quantity", "PurchasePrice"), "retail_sales": ("SalesDollars", "SalesQuantity", "SalesPrice")}
 
 
+#: Up to so many digests are sent to every task, else rows and digests are shuffled.
+FEW_DIGESTS = 500_000
+
+
+def repeated_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each table, its rows that stand there more than once, each once with the
+    number of its ``_copies``.
+
+    Rows are first counted by a digest of 8 bytes, and only those that share one are
+    compared in full.  So no task gathers whole rows of a table without copies.
+    """
+    marked = {name: rows.withColumn("_digest", F.xxhash64(F.lit(name), *rows.columns)) for name, rows in tables.items()}
+    digests = reduce(DataFrame.unionByName, [rows.select("_digest") for rows in marked.values()])
+    shared = materialize(digests.groupBy("_digest").agg(F.count("*").alias("_n")).where("_n > 1").select("_digest"))
+    if shared.count() <= FEW_DIGESTS:
+        shared = F.broadcast(shared)
+    return {
+        name: rows.join(shared, "_digest", "left_semi")
+        .groupBy(*tables[name].columns)
+        .agg(F.count("*").alias("_copies"))
+        .where("_copies > 1")
+        for name, rows in marked.items()
+    }
+
+
 def failing_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, check_name, row) for every row of the raw tables that breaks a
     reference, an amount or the order of its dates, or repeats another row; ``row``
@@ -147,6 +173,7 @@ def failing_rows(tables: dict[str, DataFrame]) -> DataFrame:
     listed = tables["purchase_prices"].select("Brand").distinct()
     pairs = tables["purchase_prices"].groupBy("Brand", "VendorNumber").agg(F.count("*").alias("times"))
     orders = tables["purchases"].select("PONumber").distinct()
+    repeated = repeated_rows(tables)
     found: list[DataFrame] = []
 
     def fail(table: str, check: str, rows: DataFrame) -> None:
@@ -154,8 +181,7 @@ def failing_rows(tables: dict[str, DataFrame]) -> DataFrame:
         found.append(rows.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.to_json(F.struct(*columns)).alias("row")))
 
     for name, rows in tables.items():
-        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).where("_copies > 1")
-        fail(name, "repeated", copies.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
+        fail(name, "repeated", repeated[name].withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
         if name not in ("purchase_prices", "vendor_invoice"):
             fail(name, "unlisted", rows.join(listed, "Brand", "left_anti"))
         if name in _VENDOR:
