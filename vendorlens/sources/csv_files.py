@@ -31,14 +31,16 @@ _WHOLE = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a CSV folder with a header, replacing the folder.
+    ``partition_by`` names columns whose values get folders of their own.
 
     Leading and trailing spaces in text are kept; NULL is the empty
     field and an empty string is written quoted.
     """
     (
         df.write.mode("overwrite")
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
