@@ -3,6 +3,9 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+
+from vendorlens.llm import templates
 from vendorlens.llm.templates import FIRST_WORD, Tokens, consistent_windows, find_leaks, mark_leaks
 
 QUESTIONS = [
@@ -130,3 +133,14 @@ def test_scripts_without_spaces_and_the_check_before_the_search(spark, documents
     got = {r.doc_id: (r.leaked_items, r.leak_score) for r in mark_leaks(documents(list(enumerate(texts))), benchmark).collect()}
     assert got == {i: plain_leaks(items, t) for i, t in enumerate(texts)}
     assert [got[i][0] for i in range(5)] == [[1], [1], [], [3], [2]]
+
+
+def test_words_that_no_item_has_end_a_stretch_between_names():
+    item = "Yesterday the baker gave Anna seven warm loaves and asked Bob to carry them over the old bridge before noon"
+    places, needed = templates.Stretches().of_item(item, 5, 0.8)
+    bits = np.zeros(1 << templates.PAIR_BITS, dtype=bool)
+    bits[places] = True
+    known = templates.Filter(np.packbits(bits, bitorder="little").tobytes(), b"", needed, frozenset({templates.NAME}))
+    stretches = templates.Stretches(known)
+    assert stretches.possible("So it began. " + item.replace("Anna", "Clara").replace("Bob", "Dirk"))
+    assert not stretches.possible("Anna meets Bob near Clara beside Dirk under Emil behind Fritz " * 5)

@@ -8,8 +8,8 @@ benchmark.  Where windows match, the values that fill the placeholders are
 compared: a re-parameterised question replaces each value by one other value
 throughout.
 
-Documents first pass a filter of fixed size, two bitmaps of the benchmark's word
-pairs and windows, so that only what can match is joined.
+Documents first pass a filter of fixed size, two bitmaps of the benchmark's words
+with their pairs and of its windows, so that only what can match is joined.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ NUMBER, UNIT, NAME, FIRST_WORD = 1, 2, 3, 4
 IS_STOP, IS_NUMBER, IS_UNIT, IS_CAPITAL, FLAGS = 1, 2, 4, 8, 4
 KEPT_TOKENS = 500_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bits that tell a position in the bitmap of word pairs, and in that of windows.
+#: Bits that tell a position in the bitmap of words and word pairs, and in that of windows.
 PAIR_BITS, WINDOW_BITS = 24, 26
 #: Values that fill the placeholders of an item's windows, by window start: (in the item, in the text).
 Run = dict[int, list[tuple[str, str]]]
@@ -163,8 +163,8 @@ def _agreeing(run: Run, chosen: dict[str, str]) -> tuple[dict[str, str], set[int
 
 @dataclass
 class Filter:
-    """What a text must have to hold a leak: bitmaps of the benchmark's pairs of
-    neighbouring words and of its windows, the shortest stretch that a leak
+    """What a text must have to hold a leak: bitmaps of the benchmark's words and
+    pairs of neighbouring words and of its windows, the shortest stretch that a leak
     leaves, and the kinds of placeholders in use."""
 
     pairs: bytes
@@ -173,13 +173,13 @@ class Filter:
     kinds: frozenset[int]
 
 
-class Stretches:
+class Stretches(dict):
     """Tells quickly whether a text can hold a leak at all.
 
     A leak leaves an unbroken part of its item, so the text has a stretch in
     which all neighbouring tokens are neighbours in some item too.  Tokens
     that may fill a placeholder, or hold more than one word, go with any
-    neighbour.  A stretch is as long as the words that it holds, so scripts
+    neighbour that is a word of some item.  A stretch is as long as the words that it holds, so scripts
     without spaces, whose sentences are one token here, are not passed over.
     """
 
@@ -190,12 +190,14 @@ class Stretches:
     MARKS = ".,;:!?\"'()[]"
 
     def __init__(self, known: Filter | None = None):
-        self.codes: dict[str, int] = {}
         self.slots = known.kinds if known else frozenset()
         if known:
             self.needed = known.needed
             self.known = np.unpackbits(np.frombuffer(known.pairs, np.uint8), bitorder="little").view(bool)
 
+    def _number(self, low: str) -> int:
+        return word_number(low, 38) | 1
+
     def _code(self, token: str) -> int:
         bare = token.strip(self.MARKS)
         if not bare.isalpha():
@@ -207,40 +209,43 @@ class Stretches:
                 return 1 << self.LENGTH | self.ANY * (NUMBER in self.slots)
         low = bare.lower()
         name = NAME in self.slots and bare[0].isupper()
-        return (word_number(low, 38) | 1) << self.WORD | 1 << self.LENGTH | self.ANY * name | self.MAYBE * (low in UNITS)
+        return self._number(low) << self.WORD | 1 << self.LENGTH | self.ANY * name | self.MAYBE * (low in UNITS)
+
+    def __missing__(self, token: str) -> int:
+        if len(self) > KEPT_TOKENS:
+            self.clear()
+        code = self[token] = self._code(token)
+        return code
 
     def _read(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers, which tokens go with any neighbour, and how many words each holds."""
-        found = list(map(self.codes.get, tokens))
-        if None in found:
-            if len(self.codes) > KEPT_TOKENS:
-                self.codes.clear()
-            for i, code in enumerate(found):
-                if code is None:
-                    found[i] = self.codes[tokens[i]] = self._code(tokens[i])
-        codes = np.array(found, dtype=np.int64)
+        codes = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
         free = codes & self.ANY > 0
         free[1:] |= (codes[1:] & self.MAYBE > 0) & free[:-1]
         return codes >> self.WORD, free, (codes & (1 << self.WORD) - 1) >> self.LENGTH
 
-    def _pair(self, codes: np.ndarray) -> np.ndarray:
-        mixed = codes[:-1] * 0x9E3779B1 + codes[1:] * 0x85EBCA77
+    def _places(self, words: np.ndarray, following: np.ndarray | int = 0) -> np.ndarray:
+        """Places in the bitmap of single words, or of words with the one that follows."""
+        mixed = words * 0x9E3779B1 + following * 0x85EBCA77
         return (mixed ^ mixed >> 15) & ((1 << PAIR_BITS) - 1)
 
     def of_item(self, text: str, window: int, threshold: float) -> tuple[list[int], int]:
-        """Places of the item's word pairs in the bitmap, and the words of the
+        """Places of the item's words and word pairs in the bitmap, and the words of the
         shortest stretch that a leak of it leaves."""
         codes, _, lengths = self._read(text.split())
         n = int(lengths.sum())
         breaks = int((1 - threshold) * n / max(1, window - 1))
-        return self._pair(codes).tolist(), int(threshold * n / (breaks + 1)) - 1
+        words = np.array([self._number(t.lower()) for t in TOKEN.findall(text)], np.int64)
+        places = np.concatenate([self._places(words), self._places(codes[:-1], codes[1:])])
+        return places.tolist(), int(threshold * n / (breaks + 1)) - 1
 
     def possible(self, text: str) -> bool:
         codes, free, lengths = self._read(text.split())
         if lengths.sum() <= self.needed:
             return False
-        met = self.known[self._pair(codes)] & (codes[:-1] > 0) & (codes[1:] > 0)
-        met |= free[:-1] | free[1:]
+        fits = free | self.known[self._places(codes)] & (codes > 0)
+        met = self.known[self._places(codes[:-1], codes[1:])] | free[:-1] | free[1:]
+        met &= fits[:-1] & fits[1:]
         starts = np.concatenate([[0], np.flatnonzero(~met) + 1])
         return int(np.add.reduceat(lengths, starts).max()) > self.needed
 
